@@ -18,8 +18,11 @@ string or non-empty object; a list with a non-object element; an item whose Quan
 is null, a list, an object or a non-integer string; an item whose ProductID is present
 but is neither an integer nor a string holding one.
 
-Everything here is a built-in Spark expression over the ``variant`` type, so parsing
-runs inside the JVM with no Python worker.  ``parse_json`` alone accepts trailing text
+Everything here is a built-in Spark expression, so parsing runs inside the JVM with no
+Python worker.  Most lists are plain ``[{"ProductID": n, "Quantity": n}, ...]``; a
+regular expression recognises exactly those (JSON integers, JSON white space) and
+their items are extracted with ``regexp_extract_all`` alone.  Every other text goes
+through the ``variant`` parser.  ``parse_json`` alone accepts trailing text
 after the first value; wrapping the text as ``[text, "<end marker>"]`` and requiring
 exactly the marker as the second and last element proves the text is one whole value.
 Duplicate keys need ``spark.sql.variant.allowDuplicateKeys`` (see ``settings``).
@@ -49,6 +52,21 @@ BLANK_TEXT = r"^\s*$"
 _END_MARKER_JSON = "\\u0000ledgerline-end"
 _END_MARKER = "\u0000ledgerline-end"
 
+# JSON white space and JSON integers (no leading zeros).
+_WS = r"[ \t\n\r]*"
+_JSON_INT = r"-?(?:0|[1-9][0-9]*)"
+_PLAIN_ITEM = (
+    r"\{" + _WS + r'"ProductID"' + _WS + ":" + _WS + _JSON_INT + _WS + "," + _WS
+    + r'"Quantity"' + _WS + ":" + _WS + _JSON_INT + _WS + r"\}"
+)
+# A list of plain items only, e.g. [{"ProductID": 11, "Quantity": 12}], or an empty list.
+PLAIN_LIST = (
+    "^" + _WS + r"\[" + _WS + "(?:" + _PLAIN_ITEM + "(?:" + _WS + "," + _WS + _PLAIN_ITEM + ")*)?"
+    + _WS + r"\]" + _WS + "$"
+)
+_PLAIN_PRODUCT = r'"ProductID"' + _WS + ":" + _WS + "(" + _JSON_INT + ")"
+_PLAIN_QUANTITY = r'"Quantity"' + _WS + ":" + _WS + "(" + _JSON_INT + ")"
+
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FRACTIONAL = ["DOUBLE", "FLOAT"]
 
@@ -113,8 +131,12 @@ def with_payload(df: DataFrame, text_col: str = "products", out: str = "payload"
     """
     raw = F.col(text_col)
     norm = normalize_quotes(raw)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), norm, F.lit(',"' + _END_MARKER_JSON + '"]')))
-    staged = df.withColumn("__pl_w", wrapped)
+    staged = df.withColumn("__pl_plain", F.coalesce(norm.rlike(PLAIN_LIST), F.lit(False)))
+    plain = F.col("__pl_plain")
+    wrapped = F.when(
+        ~plain, F.try_parse_json(F.concat(F.lit("["), norm, F.lit(',"' + _END_MARKER_JSON + '"]')))
+    )
+    staged = staged.withColumn("__pl_w", wrapped)
     w = F.col("__pl_w")
     one_value = F.coalesce(
         (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER))
@@ -146,23 +168,36 @@ def with_payload(df: DataFrame, text_col: str = "products", out: str = "payload"
         | (t.startswith("OBJECT") & (t != "OBJECT<>"))
     )
     element_fails = F.coalesce(F.exists(F.col("__pl_facts"), _element_fails), F.lit(False))
-    gate = F.coalesce(token | top_fails | element_fails, F.lit(True))
-    n = F.coalesce(F.size(F.col("__pl_facts")), F.lit(0))
+    gate = ~plain & F.coalesce(token | top_fails | element_fails, F.lit(True))
+    plain_items = F.zip_with(
+        F.regexp_extract_all(norm, F.lit(_PLAIN_PRODUCT), F.lit(1)),
+        F.regexp_extract_all(norm, F.lit(_PLAIN_QUANTITY), F.lit(1)),
+        lambda p, q: F.struct(
+            p.try_cast("bigint").alias("ProductID"),
+            F.coalesce(q.try_cast("bigint"), F.lit(0).cast("bigint")).alias("Quantity"),
+        ),
+    )
+    staged = staged.withColumn("__pl_plain_items", F.when(plain, plain_items))
+    variant_items = F.transform(
+        F.col("__pl_facts"),
+        lambda x: F.struct(x["ProductID"].alias("ProductID"), x["Quantity"].alias("Quantity")),
+    )
+    all_items = F.when(plain, F.col("__pl_plain_items")).otherwise(variant_items)
+    n = F.when(plain, F.size(F.col("__pl_plain_items"))).otherwise(
+        F.coalesce(F.size(F.col("__pl_facts")), F.lit(0))
+    )
+    one = plain | F.col("__pl_one")
     has_items = n > 0
     result = F.struct(
         gate.alias("gate"),
         F.when(gate, "gate").when(has_items, "items").otherwise("none").alias("status"),
         F.when(gate | has_items, F.lit(None).cast("string"))
-        .when(F.col("__pl_one"), "empty")
+        .when(one, "empty")
         .otherwise("unreadable")
         .alias("reason"),
         F.when(gate, F.lit(None).cast("bigint")).otherwise(n.cast("bigint")).alias("n_items"),
-        F.when(
-            ~gate & has_items,
-            F.transform(
-                F.col("__pl_facts"),
-                lambda x: F.struct(x["ProductID"].alias("ProductID"), x["Quantity"].alias("Quantity")),
-            ),
-        ).alias("items"),
+        F.when(~gate & has_items, all_items).alias("items"),
+    )
+    return staged.withColumn(out, result).drop(
+        "__pl_plain", "__pl_plain_items", "__pl_v", "__pl_one", "__pl_t", "__pl_list", "__pl_facts"
     )
-    return staged.withColumn(out, result).drop("__pl_v", "__pl_one", "__pl_t", "__pl_list", "__pl_facts")

@@ -65,9 +65,12 @@ def explode_items(orders: DataFrame, keep: list[str]) -> DataFrame:
     Orders without items give no row; repeated products stay separate rows.
     """
     parsed = with_payload(orders.select(*keep, "products"))
+    # The outer form keeps Spark from inferring a size(items) > 0 filter and pushing it
+    # below the parse, which would evaluate the parse once more per row; orders
+    # without items are dropped right after instead.
     return parsed.select(
-        *keep, F.posexplode(F.col("payload.items")).alias("_pos", "_item")
-    ).select(
+        *keep, F.posexplode_outer(F.col("payload.items")).alias("_pos", "_item")
+    ).where(F.col("_pos").isNotNull()).select(
         *keep,
         (F.col("_pos") + 1).cast("bigint").alias("item_no"),
         F.col("_item.ProductID").alias("ProductID"),

@@ -13,6 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    Large inputs already have one split per file block and are left alone; a small
+    single-file table would otherwise be parsed by one or two tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass(frozen=True)
 class LandingTables:
     order_rows: DataFrame
@@ -24,7 +36,7 @@ def read_landing_tables(spark: SparkSession, folder: str) -> LandingTables:
     """Read the three landing tables stored as Parquet under ``folder``."""
     base = folder.rstrip("/")
     return LandingTables(
-        order_rows=spark.read.parquet(f"{base}/order_rows.parquet"),
+        order_rows=spread(spark.read.parquet(f"{base}/order_rows.parquet")),
         price_rows=spark.read.parquet(f"{base}/price_rows.parquet"),
         landing_files=spark.read.parquet(f"{base}/landing_files.parquet"),
     )
