@@ -175,3 +175,111 @@ SELECT file_name, row_no,
 FROM order_rows
 WHERE load_date = (SELECT d FROM d)
 """
+
+_REQUIRED_IN_HEADER = " AND ".join(
+    f"list_contains(string_split(header, ','), '{c}')" for c in ("ProductID", "ProductName", "Price")
+)
+
+# Silver order lines of the newest orders load, priced with the newest valid price
+# load not after it (one row per item; unknown products get name '' and price 0).
+SILVER_ORDER_LINES = f"""
+WITH d AS (SELECT max(load_date) AS d FROM order_rows),
+price_loads AS (
+    SELECT load_date FROM landing_files WHERE feed = 'products'
+    GROUP BY load_date
+    HAVING bool_and(header IS NOT NULL AND {_REQUIRED_IN_HEADER})
+),
+good_prices AS (
+    SELECT p.load_date FROM price_loads p
+    WHERE EXISTS (SELECT 1 FROM price_rows r JOIN landing_files f
+                  ON r.file_name = f.file_name AND f.feed = 'products'
+                  WHERE f.load_date = p.load_date)
+      AND NOT EXISTS (SELECT 1 FROM price_rows r
+                      WHERE r.load_date = p.load_date
+                        AND NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false))
+),
+pday AS (SELECT max(load_date) AS p FROM good_prices WHERE load_date <= (SELECT d FROM d)),
+orders AS (
+    SELECT row_number() OVER (ORDER BY file_name, row_no) AS OrderID,
+           CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
+           CustomerID,
+           replace(products, '''', '"') AS norm
+    FROM order_rows WHERE load_date = (SELECT d FROM d)
+),
+elems AS (
+    SELECT o.OrderID, o.OrderDate, o.CustomerID, e.value AS item, e.id AS eid
+    FROM orders o,
+         json_each(CASE WHEN json_valid(o.norm) AND json_type(o.norm) = 'ARRAY' THEN o.norm ELSE '[]' END) e
+),
+kv AS (
+    SELECT el.OrderID, el.eid, f.key, arg_max(f.value, f.id) AS value, arg_max(f.type, f.id) AS type
+    FROM elems el, json_each(el.item) f
+    WHERE f.key IN ('ProductID', 'Quantity')
+    GROUP BY el.OrderID, el.eid, f.key
+),
+items AS (
+    SELECT el.OrderID, el.OrderDate, el.CustomerID,
+           CASE WHEN p.type IN ('BIGINT', 'UBIGINT') THEN CAST(p.value AS BIGINT)
+                WHEN p.type = 'DOUBLE' THEN CAST(CAST(p.value AS DOUBLE) AS BIGINT)
+                WHEN p.type = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(p.value, '$')) AS BIGINT)
+           END AS ProductID,
+           CASE WHEN q.type IS NULL THEN 0
+                WHEN q.type IN ('BIGINT', 'UBIGINT') THEN CAST(q.value AS BIGINT)
+                WHEN q.type = 'DOUBLE' THEN CAST(trunc(CAST(q.value AS DOUBLE)) AS BIGINT)
+                WHEN q.type = 'VARCHAR' THEN CAST(trim(json_extract_string(q.value, '$')) AS BIGINT)
+                WHEN q.type = 'BOOLEAN' THEN CASE WHEN q.value = 'true' THEN 1 ELSE 0 END
+           END AS Quantity
+    FROM elems el
+    LEFT JOIN kv p ON p.OrderID = el.OrderID AND p.eid = el.eid AND p.key = 'ProductID'
+    LEFT JOIN kv q ON q.OrderID = el.OrderID AND q.eid = el.eid AND q.key = 'Quantity'
+),
+prices AS (
+    SELECT ProductID,
+           CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
+           {_PARSED_PRICE} AS Price
+    FROM price_rows WHERE load_date = (SELECT p FROM pday)
+)
+SELECT CAST(i.OrderID AS BIGINT) AS OrderID, i.OrderDate, i.CustomerID, i.ProductID,
+       COALESCE(pr.ProductName, '') AS ProductName, CAST(i.Quantity AS BIGINT) AS Quantity,
+       COALESCE(pr.Price, 0.0) AS Price, i.Quantity * COALESCE(pr.Price, 0.0) AS Revenue
+FROM items i LEFT JOIN prices pr ON i.ProductID = pr.ProductID
+"""
+
+_REVENUE = "CAST(SUM(CAST(Revenue AS DECIMAL(38,6))) AS DOUBLE)"
+_QUANTITY = "CAST(SUM(Quantity) AS BIGINT)"
+
+# Revenue and quantity per order, with the order's calendar date.
+SALES_PER_ORDER = f"""
+WITH lines AS ({SILVER_ORDER_LINES})
+SELECT OrderID, CAST(OrderDate AS DATE) AS order_date, {_REVENUE} AS Revenue, {_QUANTITY} AS Quantity
+FROM lines GROUP BY OrderID, OrderDate
+"""
+
+# Revenue and quantity per calendar day.
+SALES_BY_DAY = f"""
+WITH lines AS ({SILVER_ORDER_LINES})
+SELECT CAST(OrderDate AS DATE) AS date, {_REVENUE} AS revenue, {_QUANTITY} AS quantity
+FROM lines GROUP BY CAST(OrderDate AS DATE)
+"""
+
+# Revenue and quantity per calendar year and month.
+SALES_BY_MONTH = f"""
+WITH lines AS ({SILVER_ORDER_LINES})
+SELECT CAST(year(OrderDate) AS BIGINT) AS year, CAST(month(OrderDate) AS BIGINT) AS month,
+       {_REVENUE} AS revenue, {_QUANTITY} AS quantity
+FROM lines GROUP BY 1, 2
+"""
+
+# Revenue and quantity per calendar year.
+SALES_BY_YEAR = f"""
+WITH lines AS ({SILVER_ORDER_LINES})
+SELECT CAST(year(OrderDate) AS BIGINT) AS year, {_REVENUE} AS revenue, {_QUANTITY} AS quantity
+FROM lines GROUP BY 1
+"""
+
+# Revenue and quantity per product id and name as on the lines.
+SALES_BY_PRODUCT = f"""
+WITH lines AS ({SILVER_ORDER_LINES})
+SELECT ProductID, ProductName, {_REVENUE} AS revenue, {_QUANTITY} AS quantity
+FROM lines GROUP BY ProductID, ProductName
+"""
