@@ -16,6 +16,7 @@ from ledgerline.functions.payload import with_payload
 from ledgerline.functions.prices import parse_price
 from ledgerline.operators.checks import _header_columns, lines_per_file
 from ledgerline.operators.marts import revenue_sum
+from ledgerline.operators.sizing import broadcast_if_small
 
 
 def landing_file_audit(landing_files: DataFrame, order_rows: DataFrame, price_rows: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def unmatched_product_lines(lines: DataFrame, products: DataFrame | None) -> Dat
         missing = lines
     else:
         ids = products.where(F.col("ProductID").isNotNull()).select("ProductID").distinct()
-        missing = lines.join(ids, "ProductID", "left_anti")
+        missing = lines.join(broadcast_if_small(ids), "ProductID", "left_anti")
     return missing.groupBy("ProductID").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_distinct("OrderID").cast("bigint").alias("orders"),

@@ -350,9 +350,15 @@ def sampled_sales_by_month(spark: SparkSession, folder: str, fraction: float = 0
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks that the five marts agree with the lines and with each other."""
-    lines = silver_lines(_open(spark, folder))
-    return audits.mart_reconciliation(lines, mart_ops.build_marts(lines))
+    """Checks that the five marts agree with the lines and with each other.
+
+    Silver is stored once and the marts are built from the stored lines, so the item
+    lists are parsed a single time for all checks.
+    """
+    lake = _silver_stored(spark, _open(spark, folder), "reconciliation")
+    lines = read_order_lines(spark, lake.order_lines)
+    days = mart_ops.daily_sums(lines).checkpoint(eager=True)
+    return audits.mart_reconciliation(lines, mart_ops.build_marts(lines, days))
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,33 @@ def test_top_products_ties(spark):
     assert got == [
         (1, 2, "x", 50.0, 5), (2, 1, "a", 10.0, 4), (3, 1, "b", 10.0, 3), (4, 3, "c", 10.0, 1), (5, None, "", 10.0, 2)
     ]
+
+
+def test_reconciliation_flags_a_wrong_mart(spark):
+    from ledgerline.operators.audits import mart_reconciliation
+    from ledgerline.operators.marts import build_marts
+
+    lines = _lines(spark, n_orders=300)
+    marts = build_marts(lines)
+    assert all(r.ok for r in mart_reconciliation(lines, marts).collect())
+    marts["sales_by_month"] = marts["sales_by_month"].withColumn(
+        "quantity", F.when(F.col("month") == 3, F.col("quantity") + 1).otherwise(F.col("quantity"))
+    )
+    bad = {r.check: r for r in mart_reconciliation(lines, marts).collect()}
+    assert not bad["total_sales_by_month"].ok and bad["total_sales_by_month"].quantity_gap == 1
+    assert not bad["day_to_month"].ok and not bad["month_to_year"].ok
+    assert bad["order_to_day"].ok and bad["total_sales_by_day"].ok
+
+
+def test_orders_without_lines_reasons(spark):
+    from ledgerline.operators.audits import orders_without_lines
+    from ledgerline.settings import prepare_session
+
+    prepare_session(spark)
+    rows = [
+        (1, "f", 1, "[]"), (2, "f", 2, "{}"), (3, "f", 3, '""'), (4, "f", 4, '[{"ProductID": 1}] x'),
+        (5, "f", 5, "not json"), (6, "f", 6, '[{"ProductID": 1, "Quantity": 2}]'),
+    ]
+    df = spark.createDataFrame(rows, "OrderID bigint, file_name string, row_no bigint, products string")
+    got = {r.OrderID: r.reason for r in orders_without_lines(df).collect()}
+    assert got == {1: "empty", 2: "empty", 3: "empty", 4: "unreadable", 5: "unreadable"}
