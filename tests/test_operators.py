@@ -53,8 +53,12 @@ def _lines(spark, n_orders=4000, seed=11):
         for _ in range(rnd.randint(1, 4)):
             q = rnd.randint(-2, 20)
             price = rnd.choice([0.0, 1.25, 2.5, 10.99, 33.3])
-            rows.append((oid, ts, q, q * price))
-    return spark.createDataFrame(rows, "OrderID bigint, OrderDate timestamp_ntz, Quantity bigint, Revenue double")
+            pid = rnd.choice([1, 2, 3, None])
+            rows.append((oid, ts, pid, f"p{pid}" if pid else "", q, q * price))
+    return spark.createDataFrame(
+        rows,
+        "OrderID bigint, OrderDate timestamp_ntz, ProductID bigint, ProductName string, Quantity bigint, Revenue double",
+    )
 
 
 def test_sampled_months_within_bound_and_repeatable(spark):
