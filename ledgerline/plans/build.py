@@ -19,6 +19,7 @@ from ledgerline.schemas import MART_MEASURES, MART_NAMES
 from ledgerline.settings import prepare_session, shared_dir
 from ledgerline.sources import snapshots
 from ledgerline.sources.lake import Lake, read_order_lines, write_marts, write_order_lines
+from ledgerline.sources.landing_tables import spread
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ def silver_lines(orders: DataFrame, products: DataFrame | None, day: dt.date) ->
     """Gate the orders snapshot, then expand and price its lines."""
     if orders.where(F.col("OrderDate").isNull()).limit(1).count():
         raise LoadCheckError(f"orders snapshot {day} holds invalid OrderDate values")
+    orders = spread(orders)
     require_item_payloads(orders, day)
     prices = None
     if products is not None:
