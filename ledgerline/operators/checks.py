@@ -108,8 +108,9 @@ def load_validation_report(
     Columns: feed, load_date, check, failures, ok.  Checks other than not_empty report
     0 for a load without data lines.
     """
-    loads = landing_files.select("feed", "load_date").distinct()
-    not_empty = check_not_empty(order_rows, price_rows, landing_files).select(
+    lines = check_not_empty(order_rows, price_rows, landing_files)
+    loads = lines.select("feed", "load_date", "data_rows")
+    not_empty = lines.select(
         "feed", "load_date", F.lit("not_empty").alias("check"),
         F.when(F.col("ok"), 0).otherwise(1).cast("bigint").alias("failures"),
     )
@@ -117,9 +118,10 @@ def load_validation_report(
     price_loads = loads.where(F.col("feed") == "products")
 
     def per_load(loads_of_feed: DataFrame, counts: DataFrame, name: str, col: str) -> DataFrame:
-        return loads_of_feed.join(counts.select("load_date", col), "load_date", "left").select(
-            "feed", "load_date", F.lit(name).alias("check"),
-            F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("failures"),
+        joined = loads_of_feed.join(counts.select("load_date", col), "load_date", "left")
+        failures = F.when(F.col("data_rows") == 0, F.lit(0)).otherwise(F.coalesce(F.col(col), F.lit(0)))
+        return joined.select(
+            "feed", "load_date", F.lit(name).alias("check"), failures.cast("bigint").alias("failures")
         )
 
     dates = per_load(order_loads, check_order_dates(order_rows), "order_dates", "bad_dates")
