@@ -180,34 +180,21 @@ _REQUIRED_IN_HEADER = " AND ".join(
     f"list_contains(string_split(header, ','), '{c}')" for c in ("ProductID", "ProductName", "Price")
 )
 
-# Silver order lines of the newest orders load, priced with the newest valid price
-# load not after it (one row per item; unknown products get name '' and price 0).
-SILVER_ORDER_LINES = f"""
-WITH d AS (SELECT max(load_date) AS d FROM order_rows),
-price_loads AS (
-    SELECT load_date FROM landing_files WHERE feed = 'products'
-    GROUP BY load_date
-    HAVING bool_and(header IS NOT NULL AND {_REQUIRED_IN_HEADER})
-),
-good_prices AS (
-    SELECT p.load_date FROM price_loads p
-    WHERE EXISTS (SELECT 1 FROM price_rows r JOIN landing_files f
-                  ON r.file_name = f.file_name AND f.feed = 'products'
-                  WHERE f.load_date = p.load_date)
-      AND NOT EXISTS (SELECT 1 FROM price_rows r
-                      WHERE r.load_date = p.load_date
-                        AND NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false))
-),
-pday AS (SELECT max(load_date) AS p FROM good_prices WHERE load_date <= (SELECT d FROM d)),
+# Items of every line of the newest orders load: OrderID in file order, parsed date,
+# item position, ProductID and Quantity (last value of a repeated key wins).
+_ORDER_ITEMS = """
+d AS (SELECT max(load_date) AS d FROM order_rows),
 orders AS (
-    SELECT row_number() OVER (ORDER BY file_name, row_no) AS OrderID,
+    SELECT file_name, row_no,
+           row_number() OVER (ORDER BY file_name, row_no) AS OrderID,
            CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
            CustomerID,
            replace(products, '''', '"') AS norm
     FROM order_rows WHERE load_date = (SELECT d FROM d)
 ),
 elems AS (
-    SELECT o.OrderID, o.OrderDate, o.CustomerID, e.value AS item, e.id AS eid
+    SELECT o.file_name, o.row_no, o.OrderID, o.OrderDate, o.CustomerID,
+           CAST(e.key AS BIGINT) + 1 AS item_no, e.value AS item, e.id AS eid
     FROM orders o,
          json_each(CASE WHEN json_valid(o.norm) AND json_type(o.norm) = 'ARRAY' THEN o.norm ELSE '[]' END) e
 ),
@@ -218,7 +205,7 @@ kv AS (
     GROUP BY el.OrderID, el.eid, f.key
 ),
 items AS (
-    SELECT el.OrderID, el.OrderDate, el.CustomerID,
+    SELECT el.file_name, el.row_no, el.item_no, el.OrderID, el.OrderDate, el.CustomerID,
            CASE WHEN p.type IN ('BIGINT', 'UBIGINT') THEN CAST(p.value AS BIGINT)
                 WHEN p.type = 'DOUBLE' THEN CAST(CAST(p.value AS DOUBLE) AS BIGINT)
                 WHEN p.type = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(p.value, '$')) AS BIGINT)
@@ -232,7 +219,47 @@ items AS (
     FROM elems el
     LEFT JOIN kv p ON p.OrderID = el.OrderID AND p.eid = el.eid AND p.key = 'ProductID'
     LEFT JOIN kv q ON q.OrderID = el.OrderID AND q.eid = el.eid AND q.key = 'Quantity'
+)
+"""
+
+# ProductID of every item of the newest orders load.
+ITEM_PRODUCT_IDS = f"""
+WITH {_ORDER_ITEMS}
+SELECT file_name, row_no, CAST(item_no AS BIGINT) AS item_no, ProductID FROM items
+"""
+
+# Quantity of every item of the newest orders load.
+ITEM_QUANTITIES = f"""
+WITH {_ORDER_ITEMS}
+SELECT file_name, row_no, CAST(item_no AS BIGINT) AS item_no, CAST(Quantity AS BIGINT) AS Quantity FROM items
+"""
+
+# One row per item of every order of the newest orders load.
+EXPLODED_ORDER_LINES = f"""
+WITH {_ORDER_ITEMS}
+SELECT CAST(OrderID AS BIGINT) AS OrderID, OrderDate, CustomerID, ProductID, CAST(Quantity AS BIGINT) AS Quantity
+FROM items
+"""
+
+# Silver order lines of the newest orders load, priced with the newest valid price
+# load not after it (one row per item; unknown products get name '' and price 0).
+SILVER_ORDER_LINES = f"""
+WITH {_ORDER_ITEMS},
+price_loads AS (
+    SELECT load_date FROM landing_files WHERE feed = 'products'
+    GROUP BY load_date
+    HAVING bool_and(header IS NOT NULL AND {_REQUIRED_IN_HEADER})
+),
+good_prices AS (
+    SELECT p.load_date FROM price_loads p
+    WHERE EXISTS (SELECT 1 FROM price_rows r JOIN landing_files f
+                  ON r.file_name = f.file_name AND f.feed = 'products'
+                  WHERE f.load_date = p.load_date)
+      AND NOT EXISTS (SELECT 1 FROM price_rows r
+                      WHERE r.load_date = p.load_date
+                        AND NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false))
 ),
+pday AS (SELECT max(load_date) AS p FROM good_prices WHERE load_date <= (SELECT d FROM d)),
 prices AS (
     SELECT ProductID,
            CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
@@ -283,3 +310,121 @@ WITH lines AS ({SILVER_ORDER_LINES})
 SELECT ProductID, ProductName, {_REVENUE} AS revenue, {_QUANTITY} AS quantity
 FROM lines GROUP BY ProductID, ProductName
 """
+
+_INT_TEXT = r"\s*[+-]?[0-9]+\s*"
+
+# Per order line: whether its item list is one JSON value, fails the payload gate, and
+# how many elements it has (the base of the item list statements below).
+_ITEM_LIST_FACTS = f"""
+WITH r AS (
+    SELECT file_name, row_no, load_date, products, replace(products, '''', '"') AS norm
+    FROM order_rows
+),
+v AS (
+    SELECT *,
+           (products IS NULL OR regexp_full_match(products, '\\s*') OR products IN ({_MISSING_TOKENS})
+            OR trim(norm, E' \\t\\n\\r') IN ('NaN', 'Infinity', '-Infinity')) AS token,
+           COALESCE(json_valid(norm), false) AS one
+    FROM r
+),
+t AS (
+    SELECT *,
+           CASE WHEN one THEN json_type(norm) END AS t,
+           CASE WHEN one AND json_type(norm) = 'VARCHAR' THEN json_extract_string(norm, '$') END AS sval,
+           CASE WHEN one AND json_type(norm) = 'OBJECT' THEN len(json_keys(norm)) END AS nkeys
+    FROM v
+),
+elems AS (
+    SELECT t.file_name, t.row_no, e.id AS eid, e.value AS item, e.type AS etype
+    FROM t, json_each(CASE WHEN t.one AND t.t = 'ARRAY' THEN t.norm ELSE '[]' END) e
+),
+kv AS (
+    SELECT el.file_name, el.row_no, el.eid, f.key,
+           arg_max(f.value, f.id) AS value, arg_max(f.type, f.id) AS type
+    FROM elems el, json_each(CASE WHEN el.etype = 'OBJECT' THEN el.item ELSE '{{}}' END) f
+    WHERE f.key IN ('ProductID', 'Quantity')
+    GROUP BY el.file_name, el.row_no, el.eid, f.key
+),
+ef AS (
+    SELECT el.file_name, el.row_no, COUNT(*) AS n,
+           bool_or(
+               el.etype <> 'OBJECT'
+               OR COALESCE(q.type IN ('NULL', 'ARRAY', 'OBJECT')
+                  OR (q.type = 'VARCHAR' AND NOT regexp_full_match(json_extract_string(q.value, '$'), '{_INT_TEXT}')), false)
+               OR (p.type IS NOT NULL AND NOT COALESCE(
+                      p.type IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                      OR (p.type = 'DOUBLE' AND CAST(p.value AS DOUBLE) = round(CAST(p.value AS DOUBLE)))
+                      OR (p.type = 'VARCHAR' AND regexp_full_match(json_extract_string(p.value, '$'), '{_INT_TEXT}')), false))
+           ) AS fails
+    FROM elems el
+    LEFT JOIN kv q ON q.file_name = el.file_name AND q.row_no = el.row_no AND q.eid = el.eid AND q.key = 'Quantity'
+    LEFT JOIN kv p ON p.file_name = el.file_name AND p.row_no = el.row_no AND p.eid = el.eid AND p.key = 'ProductID'
+    GROUP BY el.file_name, el.row_no
+)
+SELECT t.file_name, t.row_no, t.load_date, t.products, t.one,
+       (t.token
+        OR (t.one AND (t.t IN ('NULL', 'BOOLEAN', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                       OR (t.t = 'VARCHAR' AND t.sval <> '')
+                       OR (t.t = 'OBJECT' AND t.nkeys > 0)))
+        OR COALESCE(ef.fails, false)) AS gate,
+       COALESCE(ef.n, 0) AS n
+FROM t LEFT JOIN ef ON ef.file_name = t.file_name AND ef.row_no = t.row_no
+"""
+
+# Every order line: 'items', 'none' or 'gate', with its number of elements.
+ITEM_LIST_STATUS = f"""
+WITH f AS ({_ITEM_LIST_FACTS})
+SELECT file_name, row_no,
+       CASE WHEN gate THEN 'gate' WHEN n > 0 THEN 'items' ELSE 'none' END AS status,
+       CASE WHEN gate THEN NULL ELSE CAST(n AS BIGINT) END AS n_items
+FROM f
+"""
+
+# Item lists per orders load that fail the payload gate.
+ITEM_PAYLOAD_FAILURES = f"""
+WITH f AS ({_ITEM_LIST_FACTS})
+SELECT load_date, CAST(COUNT(*) FILTER (WHERE gate) AS BIGINT) AS failures,
+       COUNT(*) FILTER (WHERE gate) = 0 AS ok
+FROM f GROUP BY load_date
+"""
+
+# Orders of the newest load that get an OrderID but no line, with the reason.
+ORDERS_WITHOUT_LINES = f"""
+WITH f AS ({_ITEM_LIST_FACTS}),
+d AS (SELECT max(load_date) AS d FROM order_rows),
+o AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, row_no) AS OrderID
+    FROM f WHERE load_date = (SELECT d FROM d)
+)
+SELECT CAST(OrderID AS BIGINT) AS OrderID, file_name, row_no, products,
+       CASE WHEN one THEN 'empty' ELSE 'unreadable' END AS reason
+FROM o WHERE NOT gate AND n = 0
+"""
+
+# Every check of both feeds for every load day of the manifest.
+LOAD_CHECKS_PER_LOAD = f"""
+WITH lines AS ({DATA_LINES_PER_LOAD}),
+dates AS ({BAD_ORDER_DATES_PER_LOAD}),
+pay AS ({ITEM_PAYLOAD_FAILURES}),
+req AS ({MISSING_PRICE_COLUMNS_PER_LOAD}),
+bad AS (
+    SELECT load_date, COUNT(*) FILTER (WHERE NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false)) AS n
+    FROM price_rows GROUP BY load_date
+),
+report AS (
+    SELECT feed, load_date, 'not_empty' AS "check", CASE WHEN ok THEN 0 ELSE 1 END AS failures FROM lines
+    UNION ALL
+    SELECT l.feed, l.load_date, 'order_dates', CASE WHEN l.data_rows = 0 THEN 0 ELSE COALESCE(x.bad_dates, 0) END
+    FROM lines l LEFT JOIN dates x USING (load_date) WHERE l.feed = 'orders'
+    UNION ALL
+    SELECT l.feed, l.load_date, 'item_payloads', CASE WHEN l.data_rows = 0 THEN 0 ELSE COALESCE(x.failures, 0) END
+    FROM lines l LEFT JOIN pay x USING (load_date) WHERE l.feed = 'orders'
+    UNION ALL
+    SELECT l.feed, l.load_date, 'required_columns', CASE WHEN l.data_rows = 0 THEN 0 ELSE COALESCE(len(x.missing), 0) END
+    FROM lines l LEFT JOIN req x USING (load_date) WHERE l.feed = 'products'
+    UNION ALL
+    SELECT l.feed, l.load_date, 'price_values', CASE WHEN l.data_rows = 0 THEN 0 ELSE COALESCE(x.n, 0) END
+    FROM lines l LEFT JOIN bad x USING (load_date) WHERE l.feed = 'products'
+)
+SELECT feed, load_date, "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS ok FROM report
+"""
