@@ -70,9 +70,6 @@ _PLAIN_QUANTITY = r'"Quantity"' + _WS + ":" + _WS + "(" + _JSON_INT + ")"
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FRACTIONAL = ["DOUBLE", "FLOAT"]
 
-PAYLOAD_FIELDS = ["gate", "status", "reason", "n_items", "items"]
-
-
 def normalize_quotes(text: Column) -> Column:
     """Every ``'`` (U+0027) becomes ``"`` (U+0022); nothing else changes."""
     return F.translate(text, "'", '"')

@@ -19,9 +19,6 @@ from ledgerline.functions.payload import with_payload
 from ledgerline.functions.prices import price_is_bad
 from ledgerline.schemas import REQUIRED_PRICE_COLUMNS
 
-FEEDS = {"orders": "order_rows", "products": "price_rows"}
-
-
 def _header_columns(header: F.Column) -> F.Column:
     """The header line split on commas; an empty list for a missing header."""
     return F.when(header.isNull(), F.array().cast("array<string>")).otherwise(F.split(header, ",", -1))

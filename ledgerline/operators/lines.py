@@ -17,9 +17,6 @@ from ledgerline.operators.numbering import assign_order_ids
 from ledgerline.operators.sizing import broadcast_if_small
 from ledgerline.schemas import ORDER_LINE_COLUMNS
 
-ORDER_SNAPSHOT_COLUMNS = ["CustomerID", "EmployeeID", "OrderDate", "ShipperID", "products", "OrderID"]
-
-
 def orders_snapshot(landed_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed order lines of one load -> the stored snapshot shape.
 
