@@ -15,7 +15,7 @@ from ledgerline.operators.lines import build_order_lines
 from ledgerline.operators.marts import build_marts, daily_sums
 from ledgerline.plans.ingest import StoredLoad, bronze_ingest
 from ledgerline.plans.loads import FeedLoad
-from ledgerline.schemas import MART_MEASURES, MART_NAMES
+from ledgerline.schemas import MART_MEASURES
 from ledgerline.settings import prepare_session, shared_dir
 from ledgerline.sources import snapshots
 from ledgerline.sources.lake import Lake, read_order_lines, write_marts, write_order_lines
@@ -67,8 +67,7 @@ def silver_build(
     prepare_session(spark)
     day, orders, products = resolve_snapshots(spark, lake, orders_day, price_day)
     lines = silver_lines(orders, products, day)
-    write_order_lines(lines, lake.order_lines)
-    return read_order_lines(spark, lake.order_lines).count()
+    return write_order_lines(lines, lake.order_lines)
 
 
 def mart_totals(mart: DataFrame, name: str) -> tuple[int, float, int]:
@@ -91,11 +90,7 @@ def gold_build(spark: SparkSession, lake: Lake) -> dict[str, tuple[int, float, i
     lines = read_order_lines(spark, lake.order_lines)
     shared_dir(spark)
     days = daily_sums(lines).checkpoint(eager=True)
-    write_marts(build_marts(lines, days), lake)
-    result = {}
-    for name in MART_NAMES:
-        result[name] = mart_totals(spark.read.parquet(lake.mart(name)), name)
-    return result
+    return write_marts(build_marts(lines, days), lake)
 
 
 def reprocess_snapshot(

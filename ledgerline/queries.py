@@ -473,6 +473,7 @@ def write_marts(spark: SparkSession, folder: str) -> DataFrame:
     t = _open(spark, folder)
     lake = Lake(scratch_dir(spark, "write-marts"), gold_base=scratch_dir(spark, "gold-base"))
     store_marts(mart_ops.build_marts(silver_lines(t)), lake)
+    # Read back from the gold base, as a dashboard would.
     totals = {n: build.mart_totals(spark.read.parquet(lake.mart(n)), n) for n in MART_NAMES}
     return build.totals_frame(spark, totals)
 

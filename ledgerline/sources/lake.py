@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.errors import MissingLayerError
-from ledgerline.schemas import MART_NAMES, ORDER_LINE_COLUMNS
+from ledgerline.schemas import MART_MEASURES, MART_NAMES, ORDER_LINE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,16 @@ class Lake:
         return f"{self.gold}/{name}"
 
 
-def write_order_lines(lines: DataFrame, path: str) -> None:
-    """Replace the silver table with ``lines`` (an empty set still stores the schema)."""
-    lines.select(*ORDER_LINE_COLUMNS).write.mode("overwrite").parquet(path)
+def write_order_lines(lines: DataFrame, path: str) -> int:
+    """Replace the silver table with ``lines`` (an empty set still stores the schema).
+
+    Returns the number of lines written, observed during the write itself.
+    """
+    seen = Observation("order_lines")
+    lines.select(*ORDER_LINE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return int(seen.get.get("rows", 0) or 0)
 
 
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,13 +65,25 @@ def scan_order_lines(spark: SparkSession, path: str, view: str = "order_lines")
     return spark.table(view)
 
 
-def write_marts(marts: dict[str, DataFrame], lake: Lake) -> dict[str, str]:
-    """Store each mart under the gold base by its name, replacing earlier versions."""
+def write_marts(marts: dict[str, DataFrame], lake: Lake) -> dict[str, tuple[int, float, int]]:
+    """Store each mart under the gold base by its name, replacing earlier versions.
+
+    Returns rows, revenue total and quantity total per mart, observed during the writes.
+    """
     written = {}
     for name in MART_NAMES:
-        if name in marts:
-            marts[name].write.mode("overwrite").parquet(lake.mart(name))
-            written[name] = lake.mart(name)
+        if name not in marts:
+            continue
+        revenue, quantity = MART_MEASURES[name]
+        seen = Observation(name)
+        marts[name].observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col(revenue).cast("decimal(38,6)")).cast("double").alias("revenue"),
+            F.sum(quantity).cast("bigint").alias("quantity"),
+        ).write.mode("overwrite").parquet(lake.mart(name))
+        m = seen.get
+        written[name] = (int(m.get("rows") or 0), float(m.get("revenue") or 0.0), int(m.get("quantity") or 0))
     return written
 
 
