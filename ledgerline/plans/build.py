@@ -111,6 +111,7 @@ def full_refresh(
     lake: Lake,
     instant: dt.datetime,
     publish: "callable | None" = None,
+    require_products: bool = False,
 ) -> list[Written]:
     """The daily run: bronze for both feeds, silver, gold, then ``publish(lake)``.
 
@@ -119,7 +120,7 @@ def full_refresh(
     latest stored price snapshot not after the run's day.
     """
     prepare_session(spark)
-    stored: list[StoredLoad] = bronze_ingest(orders, prices, lake, instant)
+    stored: list[StoredLoad] = bronze_ingest(orders, prices, lake, instant, require_products)
     written = [Written("bronze", s.feed, s.rows) for s in stored]
     day = ingestion_day(instant)
     written.append(Written("silver", "order_lines", silver_build(spark, lake, orders_day=day)))

@@ -161,6 +161,13 @@ def test_no_price_file_gives_unpriced_lines(spark):
     assert {r.ProductName for r in lines} == {""} and {r.Revenue for r in lines} == {0.0}
 
 
+def test_required_price_file(spark):
+    root, manifest = _landing(spark, products_text=None)
+    orders, prices = _loads(spark, root, manifest)
+    with pytest.raises(LoadCheckError, match="no price file"):
+        ingest.bronze_ingest(orders, prices, Lake(tempfile.mkdtemp(prefix="lake-")), INSTANT, require_products=True)
+
+
 def test_bad_date_rejects_the_load_and_writes_nothing(spark):
     bad = ORDERS_CSV.replace("2024-01-15 00:00:00,3,[]", "2024-02-30,3,[]")
     root, manifest = _landing(spark, orders_text=bad)
