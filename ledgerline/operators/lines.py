@@ -56,17 +56,22 @@ def products_snapshot_with_day(landed_prices: DataFrame) -> DataFrame:
     )
 
 
-def explode_items(orders: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per item of each order: ``keep`` columns, item_no, ProductID, Quantity.
+def parse_order_items(orders: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``gate`` (the item list fails the payload gate) and ``items``
+    (``array<struct<ProductID, Quantity>>``, null when there are no items)."""
+    parsed = with_payload(orders.select(*keep, "products"))
+    return parsed.select(*keep, F.col("payload.gate").alias("gate"), F.col("payload.items").alias("items"))
 
-    Orders without items give no row; repeated products stay separate rows.
+
+def explode_parsed(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of ``items``: ``keep`` columns, item_no, ProductID, Quantity.
+
+    The outer form keeps Spark from inferring a size(items) > 0 filter and pushing it
+    below the parse, which would evaluate the parse once more per row; orders without
+    items are dropped right after instead.
     """
-    parsed = with_payload(orders.select(*keep, "products"))
-    # The outer form keeps Spark from inferring a size(items) > 0 filter and pushing it
-    # below the parse, which would evaluate the parse once more per row; orders
-    # without items are dropped right after instead.
     return parsed.select(
-        *keep, F.posexplode_outer(F.col("payload.items")).alias("_pos", "_item")
+        *keep, F.posexplode_outer(F.col("items")).alias("_pos", "_item")
     ).where(F.col("_pos").isNotNull()).select(
         *keep,
         (F.col("_pos") + 1).cast("bigint").alias("item_no"),
@@ -75,6 +80,14 @@ def explode_items(orders: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def explode_items(orders: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per item of each order: ``keep`` columns, item_no, ProductID, Quantity.
+
+    Orders without items give no row; repeated products stay separate rows.
+    """
+    return explode_parsed(parse_order_items(orders, keep), keep)
+
+
 def explode_order_lines(orders: DataFrame) -> DataFrame:
     """OrderID, OrderDate, CustomerID, ProductID, Quantity per item."""
     return explode_items(orders, ["OrderID", "OrderDate", "CustomerID"]).drop("item_no")
@@ -138,9 +151,21 @@ def lines_without_prices(lines: DataFrame) -> DataFrame:
     ).select(*ORDER_LINE_COLUMNS)
 
 
+LINE_KEYS = ["OrderID", "OrderDate", "CustomerID"]
+
+
 def build_order_lines(orders: DataFrame, products: DataFrame | None) -> DataFrame:
     """The silver table: one priced row per item of every order."""
-    lines = explode_order_lines(orders)
+    return price_lines(explode_order_lines(orders), products)
+
+
+def build_order_lines_from_parsed(parsed: DataFrame, products: DataFrame | None) -> DataFrame:
+    """The silver table from orders already parsed by ``parse_order_items(.., LINE_KEYS)``."""
+    return price_lines(explode_parsed(parsed, LINE_KEYS).drop("item_no"), products)
+
+
+def price_lines(lines: DataFrame, products: DataFrame | None) -> DataFrame:
+    """Exploded lines -> priced silver lines (unpriced when there is no price list)."""
     if products is None:
         return lines_without_prices(lines)
     priced = line_revenue(default_product_fields(enrich_lines(lines, products)))

@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.errors import LoadCheckError, MissingLayerError
+from ledgerline.errors import LoadCheckError, MissingLayerError, PayloadGateError
 from ledgerline.functions.stamps import ingestion_day
-from ledgerline.operators.checks import require_item_payloads
-from ledgerline.operators.lines import build_order_lines
+from ledgerline.operators.lines import LINE_KEYS, build_order_lines_from_parsed, parse_order_items
 from ledgerline.operators.marts import build_marts, daily_sums
 from ledgerline.plans.ingest import StoredLoad, bronze_ingest
 from ledgerline.plans.loads import FeedLoad
 from ledgerline.schemas import MART_MEASURES
-from ledgerline.settings import prepare_session, shared_dir
+from ledgerline.settings import prepare_session, scratch_dir, shared_dir
 from ledgerline.sources import snapshots
 from ledgerline.sources.lake import Lake, read_order_lines, write_marts, write_order_lines
 from ledgerline.sources.landing_tables import spread
@@ -45,16 +44,38 @@ def resolve_snapshots(
     return day, orders, snapshots.read_snapshot(spark, lake.bronze_products, latest)
 
 
+def stage_parsed_orders(
+    orders: DataFrame, stage: str | None = None, keep: list[str] = LINE_KEYS
+) -> DataFrame:
+    """Parse every order's item list once and stage the result as Parquet.
+
+    The staged table (order keys, ``gate``, ``items``) serves both the load gates and
+    the expansion into lines, so the item lists are never parsed twice.
+    """
+    spark = orders.sparkSession
+    stage = stage or scratch_dir(spark, "parsed-orders")
+    parse_order_items(spread(orders), keep).write.mode("overwrite").parquet(stage)
+    return spark.read.parquet(stage)
+
+
+def gate_parsed_orders(parsed: DataFrame, day: dt.date, check_dates: bool = True) -> None:
+    """Raise when staged orders hold invalid dates or item lists failing the gate."""
+    dates = F.count_if(F.col("OrderDate").isNull()) if check_dates else F.lit(0)
+    row = parsed.agg(dates.alias("dates"), F.count_if(F.col("gate")).alias("gate")).first()
+    if check_dates and row["dates"]:
+        raise LoadCheckError(f"orders load {day} has {row['dates']} invalid OrderDate values")
+    if row["gate"]:
+        raise PayloadGateError(f"orders load {day} has {row['gate']} item lists that cannot be expanded")
+
+
 def silver_lines(orders: DataFrame, products: DataFrame | None, day: dt.date) -> DataFrame:
-    """Gate the orders snapshot, then expand and price its lines."""
-    if orders.where(F.col("OrderDate").isNull()).limit(1).count():
-        raise LoadCheckError(f"orders snapshot {day} holds invalid OrderDate values")
-    orders = spread(orders)
-    require_item_payloads(orders, day)
+    """Gate the orders snapshot, then expand and price its lines (one parse in all)."""
+    parsed = stage_parsed_orders(orders)
+    gate_parsed_orders(parsed, day)
     prices = None
     if products is not None:
         prices = products.select("ProductID", "ProductName", "Price")
-    return build_order_lines(orders, prices)
+    return build_order_lines_from_parsed(parsed, prices)
 
 
 def silver_build(

@@ -56,18 +56,6 @@ def default_price_day(tables: LandingTables, orders_day: dt.date) -> dt.date | N
     return days[-1] if days else None
 
 
-def require_silver_ready(tables: LandingTables, day: dt.date) -> None:
-    """Raise unless the orders load of ``day`` passes its date and payload checks."""
-    rows = tables.order_rows.where(F.col("load_date") == F.lit(day))
-    counts = orders_load_failures(rows, with_payloads=True)
-    if counts["order_dates"]:
-        raise LoadCheckError(f"orders load {day} has {counts['order_dates']} invalid OrderDate values")
-    if counts["item_payloads"]:
-        raise PayloadGateError(
-            f"orders load {day} has {counts['item_payloads']} item lists that cannot be expanded"
-        )
-
-
 def require_payloads(tables: LandingTables, day: dt.date) -> None:
     """Raise unless every item list of the orders load of ``day`` passes the payload gate."""
     rows = tables.order_rows.where(F.col("load_date") == F.lit(day))

@@ -71,14 +71,15 @@ def silver_lines(
 ) -> DataFrame:
     """Silver order lines for orders day ``day`` priced with ``price_day`` (gated)."""
     d, p = _days(tables, day, price_day)
-    defaults.require_silver_ready(tables, d)
-    return line_ops.build_order_lines(_orders(tables, d), _products(tables, p))
+    return build.silver_lines(_orders(tables, d), _products(tables, p), d)
 
 
 def _exploded(tables: LandingTables, day: dt.date | None) -> tuple[dt.date, DataFrame]:
+    """Exploded lines of one load, parsed once: gate checked on the staged parse."""
     d = day or defaults.default_orders_day(tables)
-    defaults.require_payloads(tables, d)
-    return d, line_ops.explode_order_lines(_orders(tables, d))
+    parsed = build.stage_parsed_orders(_orders(tables, d))
+    build.gate_parsed_orders(parsed, d, check_dates=False)
+    return d, line_ops.explode_parsed(parsed, line_ops.LINE_KEYS).drop("item_no")
 
 
 # ---------------------------------------------------------------------------------------
@@ -184,21 +185,24 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return number_orders(rows).select("load_date", "file_name", "row_no", "OrderID")
 
 
+def _line_items(t: LandingTables, day: dt.date | None) -> DataFrame:
+    """Items of every line of one orders load, keyed by file and position (gated)."""
+    d = day or defaults.default_orders_day(t)
+    keep = ["file_name", "row_no"]
+    parsed = build.stage_parsed_orders(_rows_of(t, d), keep=keep)
+    build.gate_parsed_orders(parsed, d, check_dates=False)
+    return line_ops.explode_parsed(parsed, keep)
+
+
 def item_product_id(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """ProductID of every item of every line of one orders load."""
-    t = _open(spark, folder)
-    d = day or defaults.default_orders_day(t)
-    defaults.require_payloads(t, d)
-    items = line_ops.explode_items(_rows_of(t, d), ["file_name", "row_no"])
+    items = _line_items(_open(spark, folder), day)
     return items.select("file_name", "row_no", "item_no", "ProductID")
 
 
 def item_quantity(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """Quantity of every item of every line of one orders load."""
-    t = _open(spark, folder)
-    d = day or defaults.default_orders_day(t)
-    defaults.require_payloads(t, d)
-    items = line_ops.explode_items(_rows_of(t, d), ["file_name", "row_no"])
+    items = _line_items(_open(spark, folder), day)
     return items.select("file_name", "row_no", "item_no", "Quantity")
 
 
@@ -211,8 +215,10 @@ def project_lines(spark: SparkSession, folder: str, day: dt.date | None = None)
     """Order ID, date and customer repeated on every item of the order."""
     t = _open(spark, folder)
     d = day or defaults.default_orders_day(t)
-    defaults.require_payloads(t, d)
-    return line_ops.project_lines(_orders(t, d))
+    parsed = build.stage_parsed_orders(_orders(t, d))
+    build.gate_parsed_orders(parsed, d, check_dates=False)
+    items = line_ops.explode_parsed(parsed, line_ops.LINE_KEYS)
+    return items.select("OrderID", "item_no", "OrderDate", "CustomerID")
 
 
 def lines_without_prices(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 
 from compare import data_dir, spark_rows
 from ledgerline import queries as q
+from ledgerline.operators import lines as line_ops
 from ledgerline.plans import ingest
 from ledgerline.plans.loads import orders_load, prices_load
 from ledgerline.sources import snapshots
@@ -32,9 +33,13 @@ def test_order_ids_need_no_window_over_lines(spark):
 
 
 def test_landing_scan_is_pruned(spark):
-    plan = q.sales_by_month(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    t = read_landing_tables(spark, data_dir("sf0.01"))
+    orders = line_ops.orders_snapshot(t.order_rows.where("load_date = DATE'2025-01-09'"))
+    plan = _plan(line_ops.parse_order_items(orders, line_ops.LINE_KEYS))
     assert "PushedFilters: [IsNotNull(load_date), EqualTo(load_date" in plan
-    assert "products" in plan and "ShipperID" not in plan
+    assert "products" in plan and "ShipperID" not in plan and "EmployeeID" not in plan
+    month_plan = _plan(q.sales_by_month(spark, data_dir("sf0.01")))
+    assert "ReadSchema: struct<OrderDate:timestamp_ntz,items:" in month_plan
 
 
 def test_snapshot_read_prunes_partitions(spark):
