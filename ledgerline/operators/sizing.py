@@ -1,24 +1,38 @@
 """Size-checked broadcasting.
 
-A join side is broadcast only after counting it; beyond the limit the join stays a
+A join side is broadcast only after measuring it; beyond the limits the join stays a
 shuffle join (with adaptive skew handling), so nothing unbounded is ever shipped to
-every executor.
+every executor.  The measurement reads at most ``row_limit + 1`` rows: the row count
+and the bytes of its string columns, plus 8 bytes per other column and row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Narrow lookup tables (ids, offsets, prices) up to this many rows are broadcast.
+# Lookup tables (ids, offsets, prices) are broadcast up to these sizes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df`` unchanged.
+def measured_size(df: DataFrame, row_limit: int) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df``, reading at most ``row_limit + 1`` rows."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = len(df.schema.fields) - len(strings)
+    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in strings]
+    total_text = sum(text_bytes[1:], text_bytes[0]) if text_bytes else F.lit(0)
+    row = df.limit(row_limit + 1).agg(F.count(F.lit(1)).alias("n"), total_text.alias("b")).first()
+    n = int(row["n"])
+    return n, int(row["b"] or 0) + n * 8 * max(fixed, 1)
 
-    Counting stops early: only ``row_limit + 1`` rows are needed to decide.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
+
+def broadcast_if_small(
+    df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``broadcast(df)`` when it is within both limits, else ``df`` unchanged."""
+    rows, size = measured_size(df, row_limit)
+    if rows <= row_limit and size <= byte_limit:
         return F.broadcast(df)
     return df

@@ -119,3 +119,18 @@ def test_orders_without_lines_reasons(spark):
     df = spark.createDataFrame(rows, "OrderID bigint, file_name string, row_no bigint, products string")
     got = {r.OrderID: r.reason for r in orders_without_lines(df).collect()}
     assert got == {1: "empty", 2: "empty", 3: "empty", 4: "unreadable", 5: "unreadable"}
+
+
+def test_broadcast_only_within_limits(spark):
+    from ledgerline.operators.sizing import broadcast_if_small, measured_size
+
+    df = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id bigint, name string")
+    assert measured_size(df, 1000) == (100, 100 * 10 + 100 * 8)
+    small = broadcast_if_small(df, row_limit=1000)
+    big_rows = broadcast_if_small(df, row_limit=50)
+    big_bytes = broadcast_if_small(df, row_limit=1000, byte_limit=500)
+
+    def hinted(d):
+        return "ResolvedHint" in d._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(small) and not hinted(big_rows) and not hinted(big_bytes)
