@@ -9,7 +9,7 @@ the rank is built from small per-file facts instead:
    offset (a window over the small per-file table only).
 3. A file whose positions are exactly 1..count (the normal case) needs nothing more:
    ``OrderID = offset + position``.  The offsets are joined back, broadcast when the
-   per-file table (one row per file) passes a row-count check, else by shuffle join.
+   per-file table (one row per file) passes a size check, else by shuffle join.
 4. Files with gaps in their positions are ranked exactly by range-partitioning their
    lines on (file, position), which splits even a huge file evenly, then adding
    per-partition counts (see ``rank_within``).
@@ -66,7 +66,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_col: str, out: str)
         Window.unboundedPreceding, -1
     )
     parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = indexed.join(parts, ["_part", *group_cols])
+    ranked = indexed.join(broadcast_if_small(parts), ["_part", *group_cols])
     return ranked.withColumn(
         out, (F.col("_before") + F.col("_mid") - F.col("_start") + 1).cast("bigint")
     ).drop("_mid", "_part", "_n", "_start", "_before")
@@ -87,18 +87,15 @@ def assign_order_ids(
     shared_dir(rows.sparkSession)
     # One small row per file, fixed once so both uses below see the same offsets.
     offsets = file_offsets(rows, load_col, file_col, pos_col).checkpoint(eager=True)
-    sparse = [r[file_col] for r in offsets.where(~F.col("_dense")).select(file_col).collect()]
+    sparse_files = offsets.where(~F.col("_dense")).count()
     body = rows.drop(out) if out in rows.columns else rows
-    lookup = broadcast_if_small(offsets.select(load_col, file_col, "_offset"))
+    lookup = broadcast_if_small(offsets.select(load_col, file_col, "_offset", "_dense"))
     joined = body.join(lookup, [load_col, file_col])
-    if not sparse:
-        return joined.withColumn(out, (F.col("_offset") + F.col(pos_col)).cast("bigint")).drop(
-            "_offset"
-        )
-    dense_part = joined.where(~F.col(file_col).isin(sparse)).withColumn(
-        out, (F.col("_offset") + F.col(pos_col)).cast("bigint")
-    )
+    dense_ids = (F.col("_offset") + F.col(pos_col)).cast("bigint")
+    if not sparse_files:
+        return joined.withColumn(out, dense_ids).drop("_offset", "_dense")
+    dense_part = joined.where(F.col("_dense")).withColumn(out, dense_ids)
     sparse_part = rank_within(
-        joined.where(F.col(file_col).isin(sparse)), [file_col], pos_col, "_in_file"
+        joined.where(~F.col("_dense")), [file_col], pos_col, "_in_file"
     ).withColumn(out, (F.col("_offset") + F.col("_in_file")).cast("bigint")).drop("_in_file")
-    return dense_part.drop("_offset").unionByName(sparse_part.drop("_offset"))
+    return dense_part.drop("_offset", "_dense").unionByName(sparse_part.drop("_offset", "_dense"))
