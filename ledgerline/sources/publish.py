@@ -69,6 +69,13 @@ def publish_table(spark: SparkSession, mart: DataFrame, database: str, name: str
     return qualified
 
 
+def publish_jdbc_table(mart: DataFrame, url: str, name: str, properties: dict | None = None) -> str:
+    """Drop and rewrite the mart's table in a JDBC database (never appended)."""
+    table = table_name(name)
+    mart.write.mode("overwrite").option("truncate", "false").jdbc(url, table, properties=properties or {})
+    return table
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
