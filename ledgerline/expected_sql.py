@@ -108,10 +108,12 @@ SELECT f.file_name, f.feed, f.load_date,
        epoch_us(f.arrived_at) >= (date_diff('day', DATE '1970-01-01', f.load_date) + 1) * 86400000000 AS late
 FROM landing_files f
 LEFT JOIN (
-    SELECT 'orders' AS feed, file_name, COUNT(*) AS n FROM order_rows GROUP BY file_name
-    UNION ALL
-    SELECT 'products' AS feed, file_name, COUNT(*) AS n FROM price_rows GROUP BY file_name
-) c ON f.feed = c.feed AND f.file_name = c.file_name
+    SELECT file_name, SUM(n) AS n FROM (
+        SELECT file_name, COUNT(*) AS n FROM order_rows GROUP BY file_name
+        UNION ALL
+        SELECT file_name, COUNT(*) AS n FROM price_rows GROUP BY file_name
+    ) GROUP BY file_name
+) c ON f.file_name = c.file_name
 """
 
 _PARSED_PRICE = (

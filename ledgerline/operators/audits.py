@@ -24,8 +24,10 @@ def landing_file_audit(landing_files: DataFrame, order_rows: DataFrame, price_ro
 
     Late means it arrived at or after the midnight (UTC) that ends its load day.
     """
-    per_file = lines_per_file(order_rows, price_rows)
-    joined = landing_files.join(per_file, ["feed", "file_name"], "left")
+    per_file = lines_per_file(order_rows, price_rows).groupBy("file_name").agg(
+        F.sum("data_rows").alias("data_rows")
+    )
+    joined = landing_files.join(per_file, "file_name", "left")
     load_end_micros = (F.unix_date("load_date").cast("bigint") + 1) * F.lit(86_400_000_000)
     data_rows = F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint")
     return joined.select(
