@@ -430,3 +430,116 @@ report AS (
 )
 SELECT feed, load_date, "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS ok FROM report
 """
+
+# The default price day of the newest orders load and its price rows (parsed).
+_PRICES_OF_DEFAULT_DAY = f"""
+price_loads AS (
+    SELECT load_date FROM landing_files WHERE feed = 'products'
+    GROUP BY load_date
+    HAVING bool_and(header IS NOT NULL AND {_REQUIRED_IN_HEADER})
+),
+good_prices AS (
+    SELECT p.load_date FROM price_loads p
+    WHERE EXISTS (SELECT 1 FROM price_rows r JOIN landing_files f
+                  ON r.file_name = f.file_name AND f.feed = 'products'
+                  WHERE f.load_date = p.load_date)
+      AND NOT EXISTS (SELECT 1 FROM price_rows r
+                      WHERE r.load_date = p.load_date
+                        AND NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false))
+),
+pday AS (SELECT max(load_date) AS p FROM good_prices WHERE load_date <= (SELECT d FROM d)),
+prices AS (
+    SELECT ProductID,
+           CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
+           {_PARSED_PRICE} AS Price
+    FROM price_rows WHERE load_date = (SELECT p FROM pday)
+)
+"""
+
+# Calendar date of every order of the newest orders load.
+ORDER_DAYS = f"""
+WITH {_ORDER_ITEMS}
+SELECT CAST(OrderID AS BIGINT) AS OrderID, CAST(OrderDate AS DATE) AS order_day FROM orders
+"""
+
+# Calendar year and month of every order of the newest orders load.
+ORDER_YEAR_MONTHS = f"""
+WITH {_ORDER_ITEMS}
+SELECT CAST(OrderID AS BIGINT) AS OrderID, CAST(year(OrderDate) AS BIGINT) AS year,
+       CAST(month(OrderDate) AS BIGINT) AS month
+FROM orders
+"""
+
+# Order ID, date and customer repeated on every item of the newest orders load.
+PROJECTED_LINES = f"""
+WITH {_ORDER_ITEMS}
+SELECT CAST(OrderID AS BIGINT) AS OrderID, CAST(item_no AS BIGINT) AS item_no, OrderDate, CustomerID
+FROM items
+"""
+
+# Lines of the newest orders load without any price list.
+UNPRICED_LINES = f"""
+WITH {_ORDER_ITEMS}
+SELECT CAST(OrderID AS BIGINT) AS OrderID, OrderDate, CustomerID, ProductID, '' AS ProductName,
+       CAST(Quantity AS BIGINT) AS Quantity, 0.0::DOUBLE AS Price, 0.0::DOUBLE AS Revenue
+FROM items
+"""
+
+# Lines left-joined to the default day's price rows, nothing defaulted.
+ENRICHED_LINES = f"""
+WITH {_ORDER_ITEMS}, {_PRICES_OF_DEFAULT_DAY}
+SELECT CAST(i.OrderID AS BIGINT) AS OrderID, i.ProductID, CAST(i.Quantity AS BIGINT) AS Quantity,
+       pr.ProductName, pr.Price
+FROM items i LEFT JOIN prices pr ON i.ProductID = pr.ProductID
+"""
+
+# Enriched lines with missing names as '' and missing prices as 0.
+DEFAULTED_LINES = f"""
+SELECT OrderID, ProductID, Quantity, COALESCE(ProductName, '') AS ProductName,
+       COALESCE(Price, 0.0)::DOUBLE AS Price
+FROM ({ENRICHED_LINES})
+"""
+
+# Defaulted lines with their revenue.
+LINE_REVENUES = f"""
+SELECT OrderID, ProductID, Quantity, Price, (Quantity * Price)::DOUBLE AS Revenue
+FROM ({DEFAULTED_LINES})
+"""
+
+# Ordered product ids of the newest orders load without a row in the default price day.
+UNMATCHED_PRODUCTS = f"""
+WITH {_ORDER_ITEMS}, {_PRICES_OF_DEFAULT_DAY}
+SELECT ProductID, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT OrderID) AS BIGINT) AS orders,
+       CAST(SUM(Quantity) AS BIGINT) AS quantity
+FROM items
+WHERE ProductID IS NULL OR ProductID NOT IN (SELECT ProductID FROM prices WHERE ProductID IS NOT NULL)
+GROUP BY ProductID
+"""
+
+# The ten products with the greatest revenue.
+TOP_TEN_PRODUCTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, ProductID ASC NULLS LAST, ProductName ASC) AS INTEGER) AS rank,
+       ProductID, ProductName, revenue, quantity
+FROM ({SALES_BY_PRODUCT})
+QUALIFY rank <= 10
+"""
+
+# Bronze rows of the newest orders load, stamped with its default run instant.
+STORED_ORDERS = f"""
+WITH {_ORDER_ITEMS}
+SELECT r.CustomerID, r.EmployeeID, o.OrderDate, r.ShipperID, r.products, CAST(o.OrderID AS BIGINT) AS OrderID,
+       strftime((SELECT d FROM d), '%Y-%m-%d') || 'T06:00:00+00:00' AS ingestion_ts,
+       (SELECT d FROM d) AS ingestion_date
+FROM orders o JOIN order_rows r ON r.file_name = o.file_name AND r.row_no = o.row_no
+"""
+
+# Bronze rows of the newest price load, stamped with its default run instant.
+STORED_PRODUCTS = f"""
+WITH p AS (SELECT max(load_date) AS p FROM price_rows)
+SELECT ProductID,
+       CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
+       {_PARSED_PRICE} AS Price,
+       strftime((SELECT p FROM p), '%Y-%m-%d') || 'T06:00:00+00:00' AS ingestion_ts,
+       (SELECT p FROM p) AS ingestion_date
+FROM price_rows WHERE load_date = (SELECT p FROM p)
+"""
