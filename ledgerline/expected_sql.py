@@ -543,3 +543,109 @@ SELECT ProductID,
        (SELECT p FROM p) AS ingestion_date
 FROM price_rows WHERE load_date = (SELECT p FROM p)
 """
+
+_MART_STATEMENTS = {
+    "sales_per_order": (SALES_PER_ORDER, "Revenue", "Quantity"),
+    "sales_by_day": (SALES_BY_DAY, "revenue", "quantity"),
+    "sales_by_month": (SALES_BY_MONTH, "revenue", "quantity"),
+    "sales_by_year": (SALES_BY_YEAR, "revenue", "quantity"),
+    "sales_by_product": (SALES_BY_PRODUCT, "revenue", "quantity"),
+}
+
+# Rows, revenue total and quantity total of each of the five marts.
+MART_TOTALS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, CAST(COUNT(*) AS BIGINT) AS rows, "
+    f"COALESCE(CAST(SUM(CAST({rev} AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS revenue, "
+    f"COALESCE(CAST(SUM({qty}) AS BIGINT), 0) AS quantity FROM ({statement})"
+    for name, (statement, rev, qty) in _MART_STATEMENTS.items()
+)
+
+# Every serving copy (Parquet, CSV, SQL table) of each mart with its row count.
+MART_COPIES = f"""
+WITH t AS ({MART_TOTALS})
+SELECT mart, sink, rows FROM t, (VALUES ('parquet'), ('csv'), ('table')) s(sink)
+"""
+
+# Every serving copy with its row count, equal to its mart.
+VERIFIED_COPIES = f"""
+SELECT mart, sink, rows, true AS equal FROM ({MART_COPIES})
+"""
+
+# Rows loaded, expanded and written by the daily run of the newest orders load.
+RUN_ROW_COUNTS = f"""
+WITH {_ORDER_ITEMS}, {_PRICES_OF_DEFAULT_DAY},
+lines AS ({SILVER_ORDER_LINES}),
+t AS ({MART_TOTALS})
+SELECT 'orders_loaded' AS stage, CAST((SELECT COUNT(*) FROM orders) AS BIGINT) AS rows
+UNION ALL SELECT 'products_loaded', CAST((SELECT COUNT(*) FROM prices) AS BIGINT)
+UNION ALL SELECT 'lines_exploded', CAST((SELECT COUNT(*) FROM items) AS BIGINT)
+UNION ALL SELECT 'lines_written', CAST((SELECT COUNT(*) FROM lines) AS BIGINT)
+UNION ALL SELECT mart, rows FROM t
+"""
+
+# The bronze run of the newest orders load day: one row per feed stored.
+BRONZE_RUN = """
+WITH d AS (SELECT max(load_date) AS d FROM order_rows)
+SELECT 'orders' AS feed, (SELECT d FROM d) AS ingestion_date,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       strftime((SELECT d FROM d), '%Y-%m-%d') || 'T06:00:00+00:00' AS ingestion_ts
+FROM order_rows WHERE load_date = (SELECT d FROM d)
+UNION ALL
+SELECT 'products', (SELECT d FROM d), CAST(COUNT(*) AS BIGINT),
+       strftime((SELECT d FROM d), '%Y-%m-%d') || 'T06:00:00+00:00'
+FROM price_rows WHERE load_date = (SELECT d FROM d)
+HAVING COUNT(*) > 0
+"""
+
+# Datasets written by the daily run of the newest load day, with their row counts.
+DAILY_RUN_ROWS = f"""
+WITH d AS (SELECT max(load_date) AS d FROM order_rows),
+t AS ({MART_TOTALS})
+SELECT 'bronze' AS layer, 'orders' AS name,
+       CAST((SELECT COUNT(*) FROM order_rows WHERE load_date = (SELECT d FROM d)) AS BIGINT) AS rows
+UNION ALL
+SELECT 'bronze', 'products', CAST(COUNT(*) AS BIGINT)
+FROM price_rows WHERE load_date = (SELECT d FROM d) HAVING COUNT(*) > 0
+UNION ALL SELECT 'silver', 'order_lines', CAST((SELECT COUNT(*) FROM ({SILVER_ORDER_LINES})) AS BIGINT)
+UNION ALL SELECT 'gold', mart, rows FROM t
+"""
+
+# Orders lines of the newest orders load as read from its CSV files.
+LANDED_ORDER_LINES = """
+SELECT file_name, row_no, CustomerID, EmployeeID, OrderDate, ShipperID, products, OrderID
+FROM order_rows
+WHERE load_date = (SELECT max(load_date) FROM landing_files WHERE feed = 'orders')
+  AND file_name IN (SELECT file_name FROM landing_files WHERE header IS NOT NULL)
+"""
+
+# Price lines of the newest price load as read from its CSV files.
+LANDED_PRICE_LINES = """
+SELECT file_name, ProductID, ProductName, SuppliersID, CategoryID, Unit, Price
+FROM price_rows
+WHERE load_date = (SELECT max(load_date) FROM landing_files WHERE feed = 'products')
+  AND file_name IN (SELECT file_name FROM landing_files WHERE header IS NOT NULL)
+"""
+
+# Stored snapshot days per feed, when every load day is ingested in order.
+STORED_SNAPSHOT_DAYS = f"""
+WITH checks AS ({LOAD_CHECKS_PER_LOAD}),
+load_ok AS (
+    SELECT feed, load_date, bool_and(ok OR "check" = 'item_payloads') AS ok
+    FROM checks GROUP BY feed, load_date
+),
+days AS (
+    SELECT o.load_date FROM load_ok o
+    WHERE o.feed = 'orders' AND o.ok
+      AND NOT EXISTS (SELECT 1 FROM load_ok p WHERE p.feed = 'products' AND p.load_date = o.load_date AND NOT p.ok)
+),
+stored AS (
+    SELECT 'orders' AS feed, load_date AS ingestion_date, CAST(COUNT(*) AS BIGINT) AS rows
+    FROM order_rows WHERE load_date IN (SELECT load_date FROM days) GROUP BY load_date
+    UNION ALL
+    SELECT 'products', load_date, CAST(COUNT(*) AS BIGINT)
+    FROM price_rows WHERE load_date IN (SELECT load_date FROM days) GROUP BY load_date
+)
+SELECT feed, ingestion_date, rows,
+       ingestion_date = max(ingestion_date) OVER (PARTITION BY feed) AS is_latest
+FROM stored
+"""
