@@ -649,3 +649,141 @@ SELECT feed, ingestion_date, rows,
        ingestion_date = max(ingestion_date) OVER (PARTITION BY feed) AS is_latest
 FROM stored
 """
+
+# Loads that pass their checks: for storing (not_empty, order_dates) and for lines (all).
+_PASSING_ORDER_LOADS = f"""
+checks AS ({LOAD_CHECKS_PER_LOAD}),
+stored_days AS (
+    SELECT load_date FROM checks WHERE feed = 'orders' AND "check" <> 'item_payloads'
+    GROUP BY load_date HAVING bool_and(ok)
+),
+line_days AS (
+    SELECT load_date FROM checks WHERE feed = 'orders' GROUP BY load_date HAVING bool_and(ok)
+)
+"""
+
+# Orders of every stored load day, numbered per day in file order.
+STREAMED_ORDERS = f"""
+WITH {_PASSING_ORDER_LOADS}
+SELECT load_date,
+       CAST(row_number() OVER (PARTITION BY load_date ORDER BY file_name, row_no) AS BIGINT) AS OrderID,
+       CustomerID, EmployeeID,
+       CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
+       ShipperID, products
+FROM order_rows
+WHERE load_date IN (SELECT load_date FROM stored_days)
+  AND file_name IN (SELECT file_name FROM landing_files WHERE header IS NOT NULL)
+"""
+
+
+def _stored_orders_of(day_sql: str) -> str:
+    return f"""
+WITH {_PASSING_ORDER_LOADS},
+d AS ({day_sql}),
+o AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, row_no) AS n
+    FROM order_rows WHERE load_date = (SELECT d FROM d)
+)
+SELECT CustomerID, EmployeeID,
+       CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
+       ShipperID, products, CAST(n AS BIGINT) AS OrderID,
+       strftime((SELECT d FROM d), '%Y-%m-%d') || 'T06:00:00+00:00' AS ingestion_ts,
+       (SELECT d FROM d) AS ingestion_date
+FROM o
+"""
+
+
+_STORED_DAYS_WITH_PRICES = """
+SELECT s.load_date FROM stored_days s
+WHERE NOT EXISTS (SELECT 1 FROM checks c WHERE c.feed = 'products' AND c.load_date = s.load_date AND NOT c.ok)
+"""
+
+# The orders snapshot with the greatest stored day.
+LATEST_STORED_ORDERS = _stored_orders_of(f"SELECT max(load_date) AS d FROM ({_STORED_DAYS_WITH_PRICES})")
+
+# The orders snapshot with the oldest stored day.
+OLDEST_STORED_ORDERS = _stored_orders_of(f"SELECT min(load_date) AS d FROM ({_STORED_DAYS_WITH_PRICES})")
+
+# Priced lines of every orders load that passes all its checks, each priced with the
+# newest valid price load not after it.
+_LINES_PER_LOAD = f"""
+WITH {_PASSING_ORDER_LOADS},
+orders AS (
+    SELECT load_date, file_name, row_no,
+           row_number() OVER (PARTITION BY load_date ORDER BY file_name, row_no) AS OrderID,
+           CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
+           CustomerID, replace(products, '''', '"') AS norm
+    FROM order_rows
+    WHERE load_date IN (SELECT load_date FROM line_days)
+      AND file_name IN (SELECT file_name FROM landing_files WHERE header IS NOT NULL)
+),
+elems AS (
+    SELECT o.load_date, o.OrderID, o.OrderDate, o.CustomerID, e.value AS item, e.id AS eid
+    FROM orders o,
+         json_each(CASE WHEN json_valid(o.norm) AND json_type(o.norm) = 'ARRAY' THEN o.norm ELSE '[]' END) e
+),
+kv AS (
+    SELECT el.load_date, el.OrderID, el.eid, f.key, arg_max(f.value, f.id) AS value, arg_max(f.type, f.id) AS type
+    FROM elems el, json_each(el.item) f
+    WHERE f.key IN ('ProductID', 'Quantity')
+    GROUP BY el.load_date, el.OrderID, el.eid, f.key
+),
+items AS (
+    SELECT el.load_date, el.OrderID, el.OrderDate, el.CustomerID,
+           CASE WHEN p.type IN ('BIGINT', 'UBIGINT') THEN CAST(p.value AS BIGINT)
+                WHEN p.type = 'DOUBLE' THEN CAST(CAST(p.value AS DOUBLE) AS BIGINT)
+                WHEN p.type = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(p.value, '$')) AS BIGINT)
+           END AS ProductID,
+           CASE WHEN q.type IS NULL THEN 0
+                WHEN q.type IN ('BIGINT', 'UBIGINT') THEN CAST(q.value AS BIGINT)
+                WHEN q.type = 'DOUBLE' THEN CAST(trunc(CAST(q.value AS DOUBLE)) AS BIGINT)
+                WHEN q.type = 'VARCHAR' THEN CAST(trim(json_extract_string(q.value, '$')) AS BIGINT)
+                WHEN q.type = 'BOOLEAN' THEN CASE WHEN q.value = 'true' THEN 1 ELSE 0 END
+           END AS Quantity
+    FROM elems el
+    LEFT JOIN kv p ON p.load_date = el.load_date AND p.OrderID = el.OrderID AND p.eid = el.eid AND p.key = 'ProductID'
+    LEFT JOIN kv q ON q.load_date = el.load_date AND q.OrderID = el.OrderID AND q.eid = el.eid AND q.key = 'Quantity'
+),
+good_prices AS (
+    SELECT load_date FROM checks WHERE feed = 'products' GROUP BY load_date HAVING bool_and(ok)
+),
+pmap AS (
+    SELECT g.load_date AS d, (SELECT max(p.load_date) FROM good_prices p WHERE p.load_date <= g.load_date) AS p
+    FROM line_days g
+),
+prices AS (
+    SELECT load_date AS p, ProductID,
+           CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
+           {_PARSED_PRICE} AS Price
+    FROM price_rows WHERE load_date IN (SELECT p FROM pmap)
+),
+lines AS (
+    SELECT i.load_date, CAST(i.OrderID AS BIGINT) AS OrderID, i.OrderDate, i.CustomerID, i.ProductID,
+           COALESCE(pr.ProductName, '') AS ProductName, CAST(i.Quantity AS BIGINT) AS Quantity,
+           COALESCE(pr.Price, 0.0) AS Price, i.Quantity * COALESCE(pr.Price, 0.0) AS Revenue
+    FROM items i JOIN pmap m ON m.d = i.load_date
+    LEFT JOIN prices pr ON pr.p = m.p AND pr.ProductID = i.ProductID
+)
+"""
+
+# Priced lines of every orders load that passes all its checks, tagged with the load day.
+LINES_PER_LOAD = f"""
+{_LINES_PER_LOAD}
+SELECT load_date, OrderID, OrderDate, CustomerID, ProductID, ProductName, Quantity, Price, Revenue FROM lines
+"""
+
+# Daily revenue and quantity per orders load.
+DAILY_SALES_PER_LOAD = f"""
+{_LINES_PER_LOAD}
+SELECT load_date, CAST(OrderDate AS DATE) AS date,
+       CAST(SUM(CAST(Revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(SUM(Quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY load_date, CAST(OrderDate AS DATE)
+"""
+
+# Monthly revenue and quantity per orders load.
+MONTHLY_SALES_PER_LOAD = f"""
+{_LINES_PER_LOAD}
+SELECT load_date, CAST(year(OrderDate) AS BIGINT) AS year, CAST(month(OrderDate) AS BIGINT) AS month,
+       CAST(SUM(CAST(Revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(SUM(Quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY 1, 2, 3
+"""
