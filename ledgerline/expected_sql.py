@@ -704,17 +704,34 @@ LATEST_STORED_ORDERS = _stored_orders_of(f"SELECT max(load_date) AS d FROM ({_ST
 # The orders snapshot with the oldest stored day.
 OLDEST_STORED_ORDERS = _stored_orders_of(f"SELECT min(load_date) AS d FROM ({_STORED_DAYS_WITH_PRICES})")
 
-# Priced lines of every orders load that passes all its checks, each priced with the
-# newest valid price load not after it.
-_LINES_PER_LOAD = f"""
+_GOOD_PRICE_DAYS = """
+good_prices AS (
+    SELECT load_date FROM checks WHERE feed = 'products' GROUP BY load_date HAVING bool_and(ok)
+)
+"""
+
+_DEFAULT_PRICE_MAP = """
+pmap AS (
+    SELECT g.load_date AS d, (SELECT max(p.load_date) FROM good_prices p WHERE p.load_date <= g.load_date) AS p
+    FROM line_days g
+)
+"""
+
+
+def _priced_lines(extra_ctes: str, pmap: str) -> str:
+    """Lines of the orders days in ``line_days`` priced by the day map ``pmap``."""
+    return f"""
 WITH {_PASSING_ORDER_LOADS},
+{_GOOD_PRICE_DAYS},
+{extra_ctes}
+{pmap},
 orders AS (
     SELECT load_date, file_name, row_no,
            row_number() OVER (PARTITION BY load_date ORDER BY file_name, row_no) AS OrderID,
            CAST(replace(trim(OrderDate, E' \\t\\n\\r'), 'T', ' ') AS TIMESTAMP) AS OrderDate,
            CustomerID, replace(products, '''', '"') AS norm
     FROM order_rows
-    WHERE load_date IN (SELECT load_date FROM line_days)
+    WHERE load_date IN (SELECT d FROM pmap)
       AND file_name IN (SELECT file_name FROM landing_files WHERE header IS NOT NULL)
 ),
 elems AS (
@@ -744,13 +761,6 @@ items AS (
     LEFT JOIN kv p ON p.load_date = el.load_date AND p.OrderID = el.OrderID AND p.eid = el.eid AND p.key = 'ProductID'
     LEFT JOIN kv q ON q.load_date = el.load_date AND q.OrderID = el.OrderID AND q.eid = el.eid AND q.key = 'Quantity'
 ),
-good_prices AS (
-    SELECT load_date FROM checks WHERE feed = 'products' GROUP BY load_date HAVING bool_and(ok)
-),
-pmap AS (
-    SELECT g.load_date AS d, (SELECT max(p.load_date) FROM good_prices p WHERE p.load_date <= g.load_date) AS p
-    FROM line_days g
-),
 prices AS (
     SELECT load_date AS p, ProductID,
            CASE WHEN ProductName IN ({_MISSING_TOKENS}) THEN NULL ELSE ProductName END AS ProductName,
@@ -766,6 +776,12 @@ lines AS (
 )
 """
 
+
+# Priced lines of every orders load that passes all its checks, each priced with the
+# newest valid price load not after it.
+_LINES_PER_LOAD = _priced_lines("", _DEFAULT_PRICE_MAP)
+
+
 # Priced lines of every orders load that passes all its checks, tagged with the load day.
 LINES_PER_LOAD = f"""
 {_LINES_PER_LOAD}
@@ -787,3 +803,67 @@ SELECT load_date, CAST(year(OrderDate) AS BIGINT) AS year, CAST(month(OrderDate)
        CAST(SUM(CAST(Revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(SUM(Quantity) AS BIGINT) AS quantity
 FROM lines GROUP BY 1, 2, 3
 """
+
+# The monthly mart after reprocessing the oldest stored orders day that passes the
+# payload gate with the oldest stored price day.
+REPROCESSED_MONTHS = _priced_lines(
+    f"""
+stored AS ({_STORED_DAYS_WITH_PRICES}),
+chosen AS (
+    SELECT min(load_date) AS d FROM stored
+    WHERE load_date IN (SELECT load_date FROM checks WHERE feed = 'orders' AND "check" = 'item_payloads' AND ok)
+),
+stored_prices AS (
+    SELECT load_date FROM checks WHERE feed = 'products' AND load_date IN (SELECT load_date FROM stored)
+    GROUP BY load_date HAVING bool_and(ok)
+),""",
+    """
+pmap AS (SELECT (SELECT d FROM chosen) AS d, (SELECT min(load_date) FROM stored_prices) AS p)""",
+) + """
+SELECT CAST(year(OrderDate) AS BIGINT) AS year, CAST(month(OrderDate) AS BIGINT) AS month,
+       CAST(SUM(CAST(Revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(SUM(Quantity) AS BIGINT) AS quantity
+FROM lines GROUP BY 1, 2
+"""
+
+_SUM_R = "COALESCE(CAST(SUM(CAST({} AS DECIMAL(38,6))) AS DOUBLE), 0.0)"
+
+
+def _rollup_check(name: str, detail: str, summary: str, keys: list[str], d_rev: str, d_qty: str,
+                  s_keys: list[str] | None = None) -> str:
+    s_keys = s_keys or keys
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    d_sel = ", ".join(f"{e} AS {k}" for e, k in zip(s_keys, keys)) if s_keys != keys else ", ".join(keys)
+    return f"""
+SELECT '{name}' AS "check",
+       COALESCE(MAX(abs(COALESCE(a.q, 0) - COALESCE(b.quantity, 0))), 0) AS qg,
+       COALESCE(MAX(abs(COALESCE(a.r, 0.0) - COALESCE(b.revenue, 0.0))), 0.0) AS rg,
+       COALESCE(MAX(abs(b.revenue)), 0.0) AS total
+FROM (SELECT {d_sel}, {_SUM_R.format(d_rev)} AS r, SUM({d_qty}) AS q FROM ({detail}) GROUP BY ALL) a
+FULL OUTER JOIN ({summary}) b ON {on}
+"""
+
+
+# The reconciliation checks of the five marts with the lines and with each other.
+MART_CHECKS = f"""
+WITH lt AS (SELECT {_SUM_R.format('Revenue')} AS r, COALESCE(SUM(Quantity), 0) AS q FROM ({SILVER_ORDER_LINES})),
+tot AS (
+    SELECT 'total_sales_per_order' AS c, {_SUM_R.format('Revenue')} AS r, COALESCE(SUM(Quantity), 0) AS q FROM ({SALES_PER_ORDER})
+    UNION ALL SELECT 'total_sales_by_day', {_SUM_R.format('revenue')}, COALESCE(SUM(quantity), 0) FROM ({SALES_BY_DAY})
+    UNION ALL SELECT 'total_sales_by_month', {_SUM_R.format('revenue')}, COALESCE(SUM(quantity), 0) FROM ({SALES_BY_MONTH})
+    UNION ALL SELECT 'total_sales_by_year', {_SUM_R.format('revenue')}, COALESCE(SUM(quantity), 0) FROM ({SALES_BY_YEAR})
+    UNION ALL SELECT 'total_sales_by_product', {_SUM_R.format('revenue')}, COALESCE(SUM(quantity), 0) FROM ({SALES_BY_PRODUCT})
+),
+gaps AS (
+    SELECT c AS "check", abs(q - (SELECT q FROM lt)) AS qg, abs(r - (SELECT r FROM lt)) AS rg,
+           abs((SELECT r FROM lt)) AS total
+    FROM tot
+    UNION ALL {_rollup_check("day_to_month", SALES_BY_DAY, SALES_BY_MONTH, ["year", "month"], "revenue", "quantity",
+                             ["CAST(year(date) AS BIGINT)", "CAST(month(date) AS BIGINT)"])}
+    UNION ALL {_rollup_check("month_to_year", SALES_BY_MONTH, SALES_BY_YEAR, ["year"], "revenue", "quantity")}
+    UNION ALL {_rollup_check("order_to_day", SALES_PER_ORDER, SALES_BY_DAY, ["date"], "Revenue", "Quantity",
+                             ["order_date"])}
+)
+SELECT "check", qg = 0 AND rg <= 1e-9 * total AS ok, CAST(qg AS BIGINT) AS quantity_gap,
+       CAST(rg AS DOUBLE) AS revenue_gap
+FROM gaps
+"""
