@@ -25,7 +25,8 @@ their items are extracted with ``regexp_extract_all`` alone.  Every other text g
 through the ``variant`` parser.  ``parse_json`` alone accepts trailing text
 after the first value; wrapping the text as ``[text, "<end marker>"]`` and requiring
 exactly the marker as the second and last element proves the text is one whole value.
-Duplicate keys need ``spark.sql.variant.allowDuplicateKeys`` (see ``settings``).
+Duplicate keys need ``spark.sql.variant.allowDuplicateKeys``, which ``with_payload``
+sets on the session (see ``settings``).
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.settings import prepare_session
+
 # Cell texts that CSV readers treat as a missing value (they fail the payload gate).
 MISSING_VALUE_TOKENS = [
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
@@ -126,6 +129,7 @@ def with_payload(df: DataFrame, text_col: str = "products", out: str = "payload"
       ``items``    ``array<struct<ProductID bigint, Quantity bigint>>`` in list order,
                    null unless status is 'items'.
     """
+    prepare_session(df.sparkSession)
     raw = F.col(text_col)
     norm = normalize_quotes(raw)
     staged = df.withColumn("__pl_plain", F.coalesce(norm.rlike(PLAIN_LIST), F.lit(False)))
