@@ -867,3 +867,32 @@ SELECT "check", qg = 0 AND rg <= 1e-9 * total AS ok, CAST(qg AS BIGINT) AS quant
        CAST(rg AS DOUBLE) AS revenue_gap
 FROM gaps
 """
+
+# Per feed and load day of landed files: files with content (zero-byte files carry
+# nothing), lines and failing counts -- the status a landing stream reports once every
+# file has arrived.
+LANDED_LOAD_STATUS = f"""
+WITH items AS ({_ITEM_LIST_FACTS}),
+order_files AS (
+    SELECT file_name, COUNT(*) AS lines,
+           COUNT(*) FILTER (WHERE NOT COALESCE({_VALID_ORDER_DATE}, false)) AS bad_dates
+    FROM order_rows GROUP BY file_name
+),
+gate_files AS (SELECT file_name, COUNT(*) FILTER (WHERE gate) AS payload_failures FROM items GROUP BY file_name),
+price_files AS (
+    SELECT file_name, COUNT(*) AS lines,
+           COUNT(*) FILTER (WHERE NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false)) AS bad_prices
+    FROM price_rows GROUP BY file_name
+)
+SELECT f.feed, f.load_date, CAST(COUNT(*) FILTER (WHERE f.header IS NOT NULL) AS BIGINT) AS files,
+       CAST(COALESCE(SUM(CASE WHEN f.header IS NULL THEN 0
+                              WHEN f.feed = 'orders' THEN o.lines ELSE p.lines END), 0) AS BIGINT) AS lines,
+       CAST(COALESCE(SUM(CASE WHEN f.header IS NOT NULL AND f.feed = 'orders' THEN o.bad_dates END), 0) AS BIGINT) AS bad_dates,
+       CAST(COALESCE(SUM(CASE WHEN f.header IS NOT NULL AND f.feed = 'orders' THEN g.payload_failures END), 0) AS BIGINT) AS payload_failures,
+       CAST(COALESCE(SUM(CASE WHEN f.header IS NOT NULL AND f.feed = 'products' THEN p.bad_prices END), 0) AS BIGINT) AS bad_prices
+FROM landing_files f
+LEFT JOIN order_files o ON o.file_name = f.file_name
+LEFT JOIN gate_files g ON g.file_name = f.file_name
+LEFT JOIN price_files p ON p.file_name = f.file_name
+GROUP BY f.feed, f.load_date
+"""
