@@ -19,7 +19,7 @@ LEFT JOIN (
 GROUP BY f.feed, f.load_date
 """
 
-_VALID_ORDER_DATE = r"""(
+VALID_ORDER_DATE = r"""(
     regexp_full_match(OrderDate, '\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\s*')
     AND TRY_CAST(replace(trim(OrderDate, E' \t\n\r'), 'T', ' ') AS TIMESTAMP) IS NOT NULL
 )"""
@@ -27,8 +27,8 @@ _VALID_ORDER_DATE = r"""(
 # Orders lines per load whose OrderDate is missing or not a real date.
 BAD_ORDER_DATES_PER_LOAD = f"""
 SELECT load_date,
-       CAST(COUNT(*) FILTER (WHERE NOT COALESCE({_VALID_ORDER_DATE}, false)) AS BIGINT) AS bad_dates,
-       COUNT(*) FILTER (WHERE NOT COALESCE({_VALID_ORDER_DATE}, false)) = 0 AS ok
+       CAST(COUNT(*) FILTER (WHERE NOT COALESCE({VALID_ORDER_DATE}, false)) AS BIGINT) AS bad_dates,
+       COUNT(*) FILTER (WHERE NOT COALESCE({VALID_ORDER_DATE}, false)) = 0 AS ok
 FROM order_rows
 GROUP BY load_date
 """
@@ -36,7 +36,7 @@ GROUP BY load_date
 # Every orders line with its OrderDate read as a zoneless timestamp.
 PARSED_ORDER_DATES = f"""
 SELECT file_name, row_no, load_date, OrderDate,
-       CASE WHEN COALESCE({_VALID_ORDER_DATE}, false)
+       CASE WHEN COALESCE({VALID_ORDER_DATE}, false)
             THEN CAST(replace(trim(OrderDate, E' \t\n\r'), 'T', ' ') AS TIMESTAMP) END AS order_ts
 FROM order_rows
 """
@@ -651,7 +651,7 @@ FROM stored
 """
 
 # Loads that pass their checks: for storing (not_empty, order_dates) and for lines (all).
-_PASSING_ORDER_LOADS = f"""
+PASSING_ORDER_LOADS = f"""
 checks AS ({LOAD_CHECKS_PER_LOAD}),
 stored_days AS (
     SELECT load_date FROM checks WHERE feed = 'orders' AND "check" <> 'item_payloads'
@@ -664,7 +664,7 @@ line_days AS (
 
 # Orders of every stored load day, numbered per day in file order.
 STREAMED_ORDERS = f"""
-WITH {_PASSING_ORDER_LOADS}
+WITH {PASSING_ORDER_LOADS}
 SELECT load_date,
        CAST(row_number() OVER (PARTITION BY load_date ORDER BY file_name, row_no) AS BIGINT) AS OrderID,
        CustomerID, EmployeeID,
@@ -678,7 +678,7 @@ WHERE load_date IN (SELECT load_date FROM stored_days)
 
 def _stored_orders_of(day_sql: str) -> str:
     return f"""
-WITH {_PASSING_ORDER_LOADS},
+WITH {PASSING_ORDER_LOADS},
 d AS ({day_sql}),
 o AS (
     SELECT *, row_number() OVER (ORDER BY file_name, row_no) AS n
@@ -693,16 +693,16 @@ FROM o
 """
 
 
-_STORED_DAYS_WITH_PRICES = """
+STORED_DAYS_WITH_PRICES = """
 SELECT s.load_date FROM stored_days s
 WHERE NOT EXISTS (SELECT 1 FROM checks c WHERE c.feed = 'products' AND c.load_date = s.load_date AND NOT c.ok)
 """
 
 # The orders snapshot with the greatest stored day.
-LATEST_STORED_ORDERS = _stored_orders_of(f"SELECT max(load_date) AS d FROM ({_STORED_DAYS_WITH_PRICES})")
+LATEST_STORED_ORDERS = _stored_orders_of(f"SELECT max(load_date) AS d FROM ({STORED_DAYS_WITH_PRICES})")
 
 # The orders snapshot with the oldest stored day.
-OLDEST_STORED_ORDERS = _stored_orders_of(f"SELECT min(load_date) AS d FROM ({_STORED_DAYS_WITH_PRICES})")
+OLDEST_STORED_ORDERS = _stored_orders_of(f"SELECT min(load_date) AS d FROM ({STORED_DAYS_WITH_PRICES})")
 
 _GOOD_PRICE_DAYS = """
 good_prices AS (
@@ -721,7 +721,7 @@ pmap AS (
 def _priced_lines(extra_ctes: str, pmap: str) -> str:
     """Lines of the orders days in ``line_days`` priced by the day map ``pmap``."""
     return f"""
-WITH {_PASSING_ORDER_LOADS},
+WITH {PASSING_ORDER_LOADS},
 {_GOOD_PRICE_DAYS},
 {extra_ctes}
 {pmap},
@@ -808,7 +808,7 @@ FROM lines GROUP BY 1, 2, 3
 # payload gate with the oldest stored price day.
 REPROCESSED_MONTHS = _priced_lines(
     f"""
-stored AS ({_STORED_DAYS_WITH_PRICES}),
+stored AS ({STORED_DAYS_WITH_PRICES}),
 chosen AS (
     SELECT min(load_date) AS d FROM stored
     WHERE load_date IN (SELECT load_date FROM checks WHERE feed = 'orders' AND "check" = 'item_payloads' AND ok)
@@ -875,7 +875,7 @@ LANDED_LOAD_STATUS = f"""
 WITH items AS ({_ITEM_LIST_FACTS}),
 order_files AS (
     SELECT file_name, COUNT(*) AS lines,
-           COUNT(*) FILTER (WHERE NOT COALESCE({_VALID_ORDER_DATE}, false)) AS bad_dates
+           COUNT(*) FILTER (WHERE NOT COALESCE({VALID_ORDER_DATE}, false)) AS bad_dates
     FROM order_rows GROUP BY file_name
 ),
 gate_files AS (SELECT file_name, COUNT(*) FILTER (WHERE gate) AS payload_failures FROM items GROUP BY file_name),
