@@ -64,6 +64,16 @@ def check_item_payloads(order_rows: DataFrame) -> DataFrame:
     )
 
 
+def order_file_facts(order_rows: DataFrame) -> DataFrame:
+    """Per orders file and load day: lines, invalid order dates, item lists failing the gate."""
+    parsed = with_payload(order_rows.select("load_date", "file_name", "OrderDate", "products"))
+    return parsed.groupBy("load_date", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(order_date_is_bad(F.col("OrderDate"))).alias("bad_dates"),
+        F.count_if(F.col("payload.gate")).alias("payload_failures"),
+    )
+
+
 def check_required_columns(landing_files: DataFrame) -> DataFrame:
     """One row per price load day: required columns absent from any of its files, in order."""
     files = landing_files.where(F.col("feed") == "products").select(
@@ -105,7 +115,23 @@ def load_validation_report(
     Columns: feed, load_date, check, failures, ok.  Checks other than not_empty report
     0 for a load without data lines.
     """
-    lines = check_not_empty(order_rows, price_rows, landing_files)
+    # Per-file facts feed the line counts, the date check and the payload gate; Spark
+    # prunes each branch to the one column it reads, so each column is scanned and each
+    # text is parsed once.
+    facts = order_file_facts(order_rows)
+    per_file = facts.select("file_name", F.col("lines").alias("data_rows"), F.lit("orders").alias("feed"))
+    prices_per_file = price_rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
+    per_file = per_file.unionByName(prices_per_file.withColumn("feed", F.lit("products")))
+    lines = (
+        landing_files.select("file_name", "feed", "load_date")
+        .join(per_file, ["feed", "file_name"], "left")
+        .groupBy("feed", "load_date")
+        .agg(F.coalesce(F.sum("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"))
+        .withColumn("ok", F.col("data_rows") > 0)
+    )
+    per_load_facts = facts.groupBy("load_date").agg(
+        F.sum("bad_dates").alias("bad_dates"), F.sum("payload_failures").alias("failures")
+    )
     loads = lines.select("feed", "load_date", "data_rows")
     not_empty = lines.select(
         "feed", "load_date", F.lit("not_empty").alias("check"),
@@ -121,8 +147,8 @@ def load_validation_report(
             "feed", "load_date", F.lit(name).alias("check"), failures.cast("bigint").alias("failures")
         )
 
-    dates = per_load(order_loads, check_order_dates(order_rows), "order_dates", "bad_dates")
-    payloads = per_load(order_loads, check_item_payloads(order_rows), "item_payloads", "failures")
+    dates = per_load(order_loads, per_load_facts, "order_dates", "bad_dates")
+    payloads = per_load(order_loads, per_load_facts, "item_payloads", "failures")
     required = per_load(
         price_loads,
         check_required_columns(landing_files).select(
