@@ -388,27 +388,32 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly mart of every orders load day that passes its checks, each priced with
-    its own default price day, computed in one plan and tagged with the load day."""
+    its own default price day, computed in one plan and tagged with the load day.
+
+    All loads are numbered and parsed once into a staged table; the date and payload
+    gates per load come from that table, and the passing loads are expanded from it.
+    """
     t = _open(spark, folder)
-    days = [r["load_date"] for r in t.order_rows.select("load_date").distinct().collect()]
-    report = checks.load_validation_report(t.order_rows, t.price_rows, t.landing_files)
-    failing = {
+    keys = ["load_date", "OrderID", "OrderDate", "CustomerID"]
+    numbered = line_ops.orders_snapshot(t.order_rows, keep=("load_date",))
+    parsed = build.stage_parsed_orders(numbered, keep=keys)
+    gates = parsed.groupBy("load_date").agg(
+        F.count_if(F.col("OrderDate").isNull()).alias("dates"), F.count_if(F.col("gate")).alias("gate")
+    ).collect()
+    with_lines = {
         r["load_date"]
-        for r in report.where((F.col("feed") == "orders") & ~F.col("ok")).select("load_date").collect()
+        for r in checks.check_not_empty(t.order_rows, t.price_rows, t.landing_files)
+        .where((F.col("feed") == "orders") & F.col("ok")).select("load_date").collect()
     }
-    good = sorted(d for d in days if d not in failing)
+    good = sorted(r["load_date"] for r in gates if r["dates"] == 0 and r["gate"] == 0 and r["load_date"] in with_lines)
     if not good:
         return spark.createDataFrame(
             [], "load_date date, year bigint, month bigint, revenue double, quantity bigint"
         )
     valid_prices = defaults.valid_price_days(t)
     pricing = [(d, max((p for p in valid_prices if p <= d), default=None)) for d in good]
-    rows = t.order_rows.where(F.col("load_date").isin(good))
-    orders = line_ops.orders_snapshot(rows, keep=("load_date",))
-    exploded = line_ops.explode_items(orders, ["load_date", "OrderID", "OrderDate", "CustomerID"])
-    day_map = F.broadcast(
-        spark.createDataFrame(pricing, "load_date date, price_day date")
-    )
+    exploded = line_ops.explode_parsed(parsed.where(F.col("load_date").isin(good)), keys)
+    day_map = F.broadcast(spark.createDataFrame(pricing, "load_date date, price_day date"))
     priced_days = sorted({p for _, p in pricing if p is not None})
     lines = exploded.join(day_map, "load_date")
     if priced_days:
