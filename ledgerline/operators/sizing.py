@@ -2,8 +2,9 @@
 
 A join side is broadcast only after measuring it; beyond the limits the join stays a
 shuffle join (with adaptive skew handling), so nothing unbounded is ever shipped to
-every executor.  The measurement reads at most ``row_limit + 1`` rows: the row count
-and the bytes of its string columns, plus 8 bytes per other column and row.
+every executor.  The measurement is one plain aggregate: each task sends a single row
+with its row count and the bytes of its strings and array elements, plus 8 bytes per
+other column.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def measured_size(df: DataFrame, row_limit: int) -> tuple[int, int]:
-    """(rows, estimated bytes) of ``df``, reading at most ``row_limit + 1`` rows."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    fixed = len(df.schema.fields) - len(strings)
-    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in strings]
-    total_text = sum(text_bytes[1:], text_bytes[0]) if text_bytes else F.lit(0)
-    row = df.limit(row_limit + 1).agg(F.count(F.lit(1)).alias("n"), total_text.alias("b")).first()
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df``."""
+    sizes = {T.StringType: F.octet_length, T.BinaryType: F.octet_length, T.ArrayType: lambda c: 8 * F.size(c)}
+    varying = [(sizes[type(f.dataType)], f.name) for f in df.schema.fields if type(f.dataType) in sizes]
+    fixed = len(df.schema.fields) - len(varying)
+    parts = [F.coalesce(F.sum(size(F.col(c))), F.lit(0)) for size, c in varying]
+    row = df.agg(F.count(F.lit(1)).alias("n"), sum(parts, F.lit(0)).alias("b")).first()
     n = int(row["n"])
     return n, int(row["b"] or 0) + n * 8 * max(fixed, 1)
 
@@ -32,7 +33,7 @@ def broadcast_if_small(
     df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
     """``broadcast(df)`` when it is within both limits, else ``df`` unchanged."""
-    rows, size = measured_size(df, row_limit)
+    rows, size = measured_size(df)
     if rows <= row_limit and size <= byte_limit:
         return F.broadcast(df)
     return df

@@ -125,7 +125,7 @@ def test_broadcast_only_within_limits(spark):
     from ledgerline.operators.sizing import broadcast_if_small, measured_size
 
     df = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id bigint, name string")
-    assert measured_size(df, 1000) == (100, 100 * 10 + 100 * 8)
+    assert measured_size(df) == (100, 100 * 10 + 100 * 8)
     small = broadcast_if_small(df, row_limit=1000)
     big_rows = broadcast_if_small(df, row_limit=50)
     big_bytes = broadcast_if_small(df, row_limit=1000, byte_limit=500)
