@@ -133,7 +133,7 @@ def _links_in_block(likeness: int):
         ids, group = block.column("id"), block.column("component").to_numpy()
         sets = block.column("shingles").combine_chunks()
         values, ends = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pa.compute.list_value_length(sets).to_numpy())])
-        members = np.flatnonzero(~apart)
+        members = np.flatnonzero(~apart)  # all of one block of the list; the others are those to link
         size = np.diff(ends)
         owner = np.repeat(np.arange(len(size)), size)
         listed = ~apart[owner]
@@ -144,6 +144,8 @@ def _links_in_block(likeness: int):
             own = values[ends[i] : ends[i + 1]]
             low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
             n = high - low
+            if 100 * np.count_nonzero(n) < likeness * size[i]:
+                continue  # too many of its shingles stand in no other text here
             at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
             both = np.bincount(owners[at], minlength=len(size))[members]
             near = members[(100 * both >= likeness * (size[i] + size[members] - both)) & (group[members] != group[i])]
