@@ -6,7 +6,8 @@ it.  A text's n-grams are counted for every language, the counts are freed of th
 known rate of false positives, and the language with the largest share wins.
 
 Defined results: a text that is null or has no letters is ``und`` with score 0; if
-languages tie, the one with more labelled documents wins.
+languages tie, the one with more labelled documents wins; without labelled documents every
+text is ``und``; columns of the documents that are named like the result's are replaced.
 """
 
 from __future__ import annotations
@@ -121,6 +122,7 @@ def fit_languages(labelled: DataFrame, *, key: str = "doc_id", text: str = "text
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text", lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the language of each text and its score: the share of n-grams that the language uses, 0 to 1."""
     bound_arrow_batches(docs.sparkSession)
+    docs = docs.drop(lang_pred, score)
     languages, slots = model
     shared = docs.sparkSession.sparkContext.broadcast(slots)
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_pred, T.StringType()), T.StructField(score, T.DoubleType())])
@@ -132,7 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
         for batch in batches:
             letters = pc.match_substring_regex(batch.column(batch.schema.get_field_index(text)).fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             best, shares = [], []
-            for _, data, offsets in text_blocks(_lower(batch, text), text):
+            for _, data, offsets in text_blocks(_lower(batch, text), text) if languages else ():
                 grams, first = _grams(data, offsets)
                 users = slots[(grams * _MULTIPLIERS[0]) >> np.uint32(32 - SLOT_BITS)] & slots[(grams * _MULTIPLIERS[1]) >> np.uint32(32 - SLOT_BITS)]
                 n = np.maximum(np.diff(first), 1)
@@ -143,10 +145,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
                 share = np.clip((counts / n - wrong[:, None]) / (1 - wrong[:, None]), 0, 1)
                 best.append(share.argmax(axis=0))
                 shares.append(share.max(axis=0))
-            if best and languages:
-                known = letters
-                names = np.array([*languages, UNKNOWN], dtype=object)[np.where(known, np.concatenate(best), len(languages))]
-                scores = np.where(known, np.concatenate(shares), 0.0)
+            if best:
+                names = np.array([*languages, UNKNOWN], dtype=object)[np.where(letters, np.concatenate(best), len(languages))]
+                scores = np.where(letters, np.concatenate(shares), 0.0)
             else:
                 names, scores = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=schema.names)

@@ -45,6 +45,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, key: str = "doc_id", text: str = "text", site: str = "source", removed: str = "removed_lines") -> DataFrame:
     """``docs`` without the lines that stand on at least ``min_sites`` sites, and the number of lines ``removed``."""
+    docs = docs.drop(removed)
     split = F.split(F.col(text), "\n")
     hashes = F.array_distinct(F.array_compact(F.transform(split, _line_hash)))
     lines = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(site)).alias("site"), F.explode(hashes).alias("line"))
