@@ -55,16 +55,18 @@ BLANK_TEXT = r"^\s*$"
 _END_MARKER_JSON = "\\u0000ledgerline-end"
 _END_MARKER = "\u0000ledgerline-end"
 
-# JSON white space and JSON integers (no leading zeros).
+# JSON white space and JSON integers (no leading zeros) that surely fit in 64 bits;
+# lists with longer ones are left to the variant parser.
 _WS = r"[ \t\n\r]*"
-_JSON_INT = r"-?(?:0|[1-9][0-9]*)"
+_JSON_INT = r"-?(?:0|[1-9][0-9]{0,17})"
 _PLAIN_ITEM = (
     r"\{" + _WS + r'"ProductID"' + _WS + ":" + _WS + _JSON_INT + _WS + "," + _WS
     + r'"Quantity"' + _WS + ":" + _WS + _JSON_INT + _WS + r"\}"
 )
 # A list of plain items only, e.g. [{"ProductID": 11, "Quantity": 12}], or an empty list.
+# The repeated group is possessive: matching it takes no stack, however long the list is.
 PLAIN_LIST = (
-    "^" + _WS + r"\[" + _WS + "(?:" + _PLAIN_ITEM + "(?:" + _WS + "," + _WS + _PLAIN_ITEM + ")*)?"
+    "^" + _WS + r"\[" + _WS + "(?:" + _PLAIN_ITEM + "(?:" + _WS + "," + _WS + _PLAIN_ITEM + ")*+)?"
     + _WS + r"\]" + _WS + "$"
 )
 _PLAIN_PRODUCT = r'"ProductID"' + _WS + ":" + _WS + "(" + _JSON_INT + ")"
@@ -93,6 +95,7 @@ def _element_facts(e: Column) -> Column:
         F.try_variant_get(e, "$.ProductID", "string").alias("ps"),
         F.try_variant_get(e, "$.ProductID", "double").alias("pd"),
         F.try_variant_get(e, "$.ProductID", "bigint").alias("ProductID"),
+        F.try_variant_get(e, "$.Quantity", "bigint").isNull().alias("no_quantity"),
         F.coalesce(F.try_variant_get(e, "$.Quantity", "bigint"), F.lit(0).cast("bigint")).alias(
             "Quantity"
         ),
@@ -105,7 +108,8 @@ def _element_fails(x: Column) -> Column:
         (x["qt"] == "VOID")
         | x["qt"].startswith("ARRAY")
         | x["qt"].startswith("OBJECT")
-        | ((x["qt"] == "STRING") & ~F.coalesce(x["qs"].rlike(INTEGER_TEXT), F.lit(False))),
+        | ((x["qt"] == "STRING") & ~F.coalesce(x["qs"].rlike(INTEGER_TEXT), F.lit(False)))
+        | (x["qt"].isNotNull() & x["no_quantity"]),  # beyond 64 bits
         F.lit(False),
     )
     good_product = F.coalesce(
@@ -113,7 +117,7 @@ def _element_fails(x: Column) -> Column:
         | (_is_number(x["pt"]) & (x["pd"] == F.rint(x["pd"]))),
         F.lit(False),
     )
-    bad_product = x["pt"].isNotNull() & ~good_product
+    bad_product = x["pt"].isNotNull() & (~good_product | x["ProductID"].isNull())
     return not_object | bad_quantity | bad_product
 
 

@@ -52,6 +52,10 @@ PAYLOADS = [
     ('[{"ProductID": 7.5}]', True, "gate", None, None),
     ('[{"ProductID": "abc"}]', True, "gate", None, None),
     ('[{"ProductID": null}]', True, "gate", None, None),
+    ('[{"ProductID": 1, "Quantity": 99999999999999999999}]', True, "gate", None, None),
+    ('[{"Quantity": "99999999999999999999"}]', True, "gate", None, None),
+    ('[{"ProductID": 99999999999999999999}]', True, "gate", None, None),
+    ('[{"ProductID": 1, "Quantity": 1000000000000000000}]', False, "items", None, [(1, 10**18)]),
 ]
 
 
@@ -109,3 +113,12 @@ def test_prices(spark):
 )
 def test_ingestion_ts_text(instant, text):
     assert ingestion_ts_text(instant) == text
+
+
+@pytest.mark.parametrize("n", [300, 100_000])
+def test_long_item_lists(spark, n):
+    items = ", ".join('{"ProductID": %d, "Quantity": 2}' % i for i in range(n))
+    df = spark.createDataFrame([(1, f"[{items}]"), (2, f"[{items}] x"), (3, f"[{items}")], "i int, products string")
+    got = {r.i: r for r in with_payload(df).select("i", "payload.status", "payload.n_items").collect()}
+    assert (got[1].status, got[1].n_items) == ("items", n)
+    assert got[2].status == got[3].status == "none"
