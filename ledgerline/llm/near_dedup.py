@@ -190,14 +190,14 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     classes = fixed(signed.where("n_shingles > 0").groupBy(*same_set).agg(first).select(*same_set, "first.id", "first.signature"))
     lists = fixed(shared_lists(classes.where("id is not null"), match_threshold(likeness)))
     hubs = lists.groupBy("list").agg(F.max_by("id", F.struct("shared", F.xxhash64("id"))).alias("hub"), F.count(F.lit(1)).alias("length")).where("length > 1")
-    hubs = fixed(hubs)
+    hubs = fixed(hubs, compact=True)
     sets = fixed(_sets(docs, fixed(lists.join(hubs, "list", "left_semi").select("id").distinct()), shingle_words, key, text).dropDuplicates(["id"]))
     links = fixed(_hub_links(lists, hubs, sets, likeness))
     groups = components(links)
     others = fixed(_other_links(lists, hubs, groups, sets, likeness))
     if not others.isEmpty():
         groups = components(links.union(others))
-    groups = fixed(groups)
+    groups = fixed(groups, compact=True)
     of_class = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return signed.join(of_class, same_set, "left").select(

@@ -12,14 +12,15 @@ SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def fixed(df: DataFrame) -> DataFrame:
+def fixed(df: DataFrame, *, compact: bool = False) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
     Later steps read the copy, so that lost executors can't change values that depend
-    on the order of rows or on partition numbers.
+    on the order of rows or on partition numbers.  ``compact`` is for tables of narrow
+    rows that are much smaller than the corpus: they get no more files than there are cores.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    return (df.coalesce(df.sparkSession.sparkContext.defaultParallelism) if compact else df).checkpoint()
 
 
 def word_count(text: Column) -> Column:
