@@ -25,7 +25,7 @@ from ledgerline.functions.payload import with_payload
 from ledgerline.functions.prices import parse_price as parse_price_expr
 from ledgerline.functions.prices import price_is_bad
 from ledgerline.functions.stamps import default_instant, stamp_ingestion as stamp_rows
-from ledgerline.operators import audits, checks, lines as line_ops, marts as mart_ops
+from ledgerline.operators import audits, checks, lines as line_ops, marts as mart_ops, reports
 from ledgerline.operators.numbering import assign_order_ids as number_orders
 from ledgerline.plans import build, defaults, ingest
 from ledgerline.plans.loads import load_days, orders_load, prices_load
@@ -436,6 +436,69 @@ def backfill_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------
+# Reports on customers, products and data quality
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month's newcomers come back in later months."""
+    return reports.customer_retention(silver_lines(_open(spark, folder)))
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily copies of the orders feed folded into one stored history table."""
+    path = f"{scratch_dir(spark, 'order-history')}/history"
+    reports.order_history(_open(spark, folder).order_rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance."""
+    t = _open(spark, folder)
+    d = defaults.default_orders_day(t)
+    parsed = build.stage_parsed_orders(_rows_of(t, d), keep=["file_name", "row_no"])
+    build.gate_parsed_orders(parsed, d, check_dates=False)
+    return reports.products_bought_together(parsed)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, month: dt.date | None = None) -> DataFrame:
+    """Quantity of each product expected in ``month`` (default: the last complete month)."""
+    _, lines = _exploded(_open(spark, folder), None)
+    if month is None:
+        newest = lines.agg(F.max("OrderDate")).first()[0]
+        month = ((newest or dt.datetime(1970, 2, 1)).replace(day=1) - dt.timedelta(days=1)).date()
+    return reports.product_demand_forecast(lines, month)
+
+
+def restated_sales_by_month(spark: SparkSession, folder: str, day: dt.date | None = None,
+                            old_day: dt.date | None = None, new_day: dt.date | None = None) -> DataFrame:
+    """Monthly revenue of one orders load under two price loads (default: the two newest)."""
+    t = _open(spark, folder)
+    d = day or defaults.default_orders_day(t)
+    if old_day is None or new_day is None:
+        price_days = defaults.latest_price_days(t)
+        if len(price_days) < 2:
+            raise MissingLayerError("restating sales takes two price loads")
+        old_day, new_day = old_day or price_days[0], new_day or price_days[1]
+    parsed = build.stage_parsed_orders(_orders(t, d))
+    build.gate_parsed_orders(parsed, d)
+    lines = line_ops.explode_parsed(parsed, line_ops.LINE_KEYS)
+    return reports.restated_sales_by_month(lines, _products(t, old_day), _products(t, new_day))
+
+
+def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported sales that rest on faulty orders or prices, one row per kind of fault."""
+    t = _open(spark, folder)
+    d, p = _days(t, None, "default")
+    orders = number_orders(_rows_of(t, d)).select("OrderID", *audits.CONTENT_COLUMNS)
+    dated = orders.withColumn("OrderDate", date_fns.parse_order_date(F.col("OrderDate")))
+    parsed = build.stage_parsed_orders(dated)
+    build.gate_parsed_orders(parsed, d)
+    lines = line_ops.explode_parsed(parsed, line_ops.LINE_KEYS)
+    products = _products(t, p) if p else spark.createDataFrame([], BRONZE_PRODUCTS)
+    return reports.sales_quality_report(orders, lines, products)
+
+
 # ---------------------------------------------------------------------------------------
 # Stored layers
 
