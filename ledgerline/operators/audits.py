@@ -129,12 +129,17 @@ def orders_without_lines(orders: DataFrame) -> DataFrame:
     )
 
 
-def _gap_row(check: str, quantity_gap: F.Column, revenue_gap: F.Column, total: F.Column) -> list:
+def _within(a: F.Column, b: F.Column) -> F.Column:
+    """Whether two revenues differ by at most 1e-9 of the second."""
+    return F.abs(a - b) <= F.lit(1e-9) * F.abs(b)
+
+
+def _gap_row(check: str, quantity_gap: F.Column, revenue_gap: F.Column, within: F.Column) -> list:
     return [
         F.lit(check).alias("check"),
         quantity_gap.alias("quantity_gap"),
         revenue_gap.alias("revenue_gap"),
-        total.alias("_total"),
+        within.alias("_within"),
     ]
 
 
@@ -142,7 +147,8 @@ def mart_reconciliation(lines: DataFrame, marts: dict[str, DataFrame]) -> DataFr
     """Checks that the marts agree with the lines and with each other.
 
     Rows: total_<mart> for each mart, day_to_month, month_to_year, order_to_day.
-    ok when the quantity gap is 0 and the revenue gap is at most 1e-9 of the total.
+    ok when the quantity gap is 0 and every revenue is within 1e-9 of the one it is compared
+    with, month by month, year by year and day by day.
     """
     totals_row = lines.agg(
         revenue_sum().cast("double").alias("r"), F.sum("Quantity").cast("bigint").alias("q")
@@ -162,7 +168,7 @@ def mart_reconciliation(lines: DataFrame, marts: dict[str, DataFrame]) -> DataFr
                     f"total_{name}",
                     F.abs(F.coalesce(F.col("mq"), F.lit(0)) - F.lit(line_quantity)),
                     F.abs(F.coalesce(F.col("mr"), F.lit(0.0)) - F.lit(line_revenue)),
-                    F.lit(abs(line_revenue)),
+                    _within(F.coalesce(F.col("mr"), F.lit(0.0)), F.lit(line_revenue)),
                 )
             )
         )
@@ -175,12 +181,13 @@ def mart_reconciliation(lines: DataFrame, marts: dict[str, DataFrame]) -> DataFr
         joined = rolled.join(
             summary.select(*keys, F.col(s_rev).alias("sr"), F.col(s_qty).alias("sq")), keys, "full_outer"
         )
+        revenue, summary_revenue = F.coalesce(F.col("dr").cast("double"), F.lit(0.0)), F.coalesce("sr", F.lit(0.0))
         return joined.agg(
             *_gap_row(
                 check,
                 F.coalesce(F.max(F.abs(F.coalesce(F.col("dq"), F.lit(0)) - F.coalesce(F.col("sq"), F.lit(0)))), F.lit(0)),
-                F.coalesce(F.max(F.abs(F.coalesce(F.col("dr").cast("double"), F.lit(0.0)) - F.coalesce(F.col("sr"), F.lit(0.0)))), F.lit(0.0)),
-                F.coalesce(F.max(F.abs(F.col("sr"))), F.lit(0.0)),
+                F.coalesce(F.max(F.abs(revenue - summary_revenue)), F.lit(0.0)),
+                F.coalesce(F.bool_and(_within(revenue, summary_revenue)), F.lit(True)),
             )
         )
 
@@ -199,7 +206,7 @@ def mart_reconciliation(lines: DataFrame, marts: dict[str, DataFrame]) -> DataFr
         report = report.unionByName(c)
     return report.select(
         "check",
-        ((F.col("quantity_gap") == 0) & (F.col("revenue_gap") <= F.lit(1e-9) * F.col("_total"))).alias("ok"),
+        ((F.col("quantity_gap") == 0) & F.col("_within")).alias("ok"),
         F.col("quantity_gap").cast("bigint"),
         F.col("revenue_gap").cast("double"),
     )

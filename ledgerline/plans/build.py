@@ -54,7 +54,7 @@ def stage_parsed_orders(
     """
     spark = orders.sparkSession
     stage = stage or scratch_dir(spark, "parsed-orders")
-    parse_order_items(spread(orders), keep).write.mode("overwrite").parquet(stage)
+    parse_order_items(orders, keep).write.mode("overwrite").parquet(stage)
     return spark.read.parquet(stage)
 
 
@@ -87,7 +87,7 @@ def silver_build(
     """
     prepare_session(spark)
     day, orders, products = resolve_snapshots(spark, lake, orders_day, price_day)
-    lines = silver_lines(orders, products, day)
+    lines = silver_lines(spread(orders), products, day)
     return write_order_lines(lines, lake.order_lines)
 
 

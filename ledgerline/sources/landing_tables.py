@@ -13,14 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Inputs with more splits than these are never shuffled only to spread them.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than cores.
+    """Spread a scan over all cores when it has few input splits.
 
     Large inputs already have one split per file block and are left alone; a small
-    single-file table would otherwise be parsed by one or two tasks.
+    single-file table would otherwise be parsed by one or two tasks.  ``df`` must be a
+    plain scan: counting the partitions of a plan with joins would run them.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, FEW_SPLITS + 1):
         return df.repartition(target)
     return df
 

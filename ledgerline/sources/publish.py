@@ -115,20 +115,38 @@ def publish_marts(
     return written
 
 
-def _normalised(df: DataFrame, like: DataFrame) -> DataFrame:
-    cols = []
-    for f in like.schema.fields:
-        c = F.col(f.name).cast(f.dataType)
-        if f.dataType.simpleString() == "string":
-            c = F.coalesce(c, F.lit(""))
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+#: Relative difference up to which two doubles count as equal.
+TOLERANCE = 1e-9
+
+
+def same_rows(copy: DataFrame, mart: DataFrame, blank_is_null: bool = False) -> bool:
+    """True when both hold the same multiset of rows, columns matched by name.
+
+    Doubles may differ by ``TOLERANCE``; ``blank_is_null`` takes null texts as empty ones.
+    """
+    doubles = [f.name for f in mart.schema.fields if f.dataType.simpleString() == "double"]
+    texts = [f.name for f in mart.schema.fields if f.dataType.simpleString() == "string"]
+    keys = [c for c in mart.columns if c not in doubles]
+
+    def side(df: DataFrame, is_copy: bool) -> DataFrame:
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in mart.schema.fields]
+        rows = df.select(*cols, F.lit(is_copy).alias("_copy"))
+        return rows.fillna("", texts) if blank_is_null and texts else rows
+
+    # Rows are brought together by their exact columns, a mart's key among them.
+    rows = side(copy, True).unionByName(side(mart, False)).groupBy(*keys).agg(*[
+        F.array_sort(F.collect_list(F.when(of, F.struct(F.lit(0).alias("row"), *doubles)))).alias(name)
+        for name, of in (("a", F.col("_copy")), ("b", ~F.col("_copy")))
+    ])
 
+    def close(x, y):
+        within = F.lit(True)
+        for c in doubles:
+            within &= x[c].eqNullSafe(y[c]) | F.coalesce(F.abs(x[c] - y[c]) <= TOLERANCE * F.greatest(F.abs(x[c]), F.abs(y[c])), F.lit(False))
+        return within
 
-def same_rows(copy: DataFrame, mart: DataFrame) -> bool:
-    """True when both hold the same multiset of rows (columns matched by name)."""
-    a, b = _normalised(copy, mart), _normalised(mart, mart)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    pairs = F.zip_with("a", "b", close)
+    return rows.where((F.size("a") != F.size("b")) | ~F.forall(pairs, lambda equal: F.coalesce(equal, F.lit(False)))).isEmpty()
 
 
 def verify_published_copies(
@@ -143,5 +161,5 @@ def verify_published_copies(
             "table": spark.table(f"`{database}`.`{table_name(name)}`"),
         }
         for sink, copy in copies.items():
-            result.append((name, sink, copy.count(), same_rows(copy, mart)))
+            result.append((name, sink, copy.count(), same_rows(copy, mart, blank_is_null=sink == "csv")))
     return result

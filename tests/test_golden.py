@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.errors import LoadCheckError, MissingLayerError, PayloadGateError
 from ledgerline.plans import build, ingest
-from ledgerline.plans.loads import FeedLoad
+from ledgerline.plans.daily import run_daily
+from ledgerline.plans.loads import landed_csv_loads
 from ledgerline.sources import landing_csv, publish, snapshots
 from ledgerline.sources.lake import Lake
 
@@ -89,16 +90,7 @@ def _landing(spark, orders_text=ORDERS_CSV, products_text=PRODUCTS_CSV, day=DAY)
 
 
 def _loads(spark, root, manifest, day=DAY):
-    orders = prices = None
-    ofiles = landing_csv.manifest_files(manifest, "orders", day)
-    pfiles = landing_csv.manifest_files(manifest, "products", day)
-    if ofiles:
-        rows = landing_csv.read_orders_csv(spark, root, manifest, day).withColumn("load_date", F.lit(day))
-        orders = FeedLoad("orders", day, rows, tuple(h for _, h in ofiles))
-    if pfiles:
-        rows = landing_csv.read_products_csv(spark, root, manifest, day).withColumn("load_date", F.lit(day))
-        prices = FeedLoad("products", day, rows, tuple(h for _, h in pfiles))
-    return orders, prices
+    return landed_csv_loads(spark, root, manifest, day)
 
 
 def test_csv_reader_binds_columns_and_numbers_lines(spark):
@@ -234,3 +226,49 @@ def test_rerun_replaces_only_its_day(spark):
     assert snapshots.latest_snapshot_day(spark, lake.bronze_orders) == day2
     with pytest.raises(MissingLayerError):
         snapshots.read_snapshot(spark, lake.bronze_orders, dt.date(2024, 3, 3))
+
+
+def test_one_call_runs_a_day_from_two_paths(spark):
+    root, _ = _landing(spark)
+    out = tempfile.mkdtemp(prefix="daily-")
+    orders, prices = f"{root}/landing/orders", f"{root}/landing/products/{DAY}/products-1.csv"
+    written = run_daily(spark, orders, prices, out, INSTANT, database="daily_marts")
+    assert {(w.layer, w.name): w.rows for w in written}[("silver", "order_lines")] == 10
+    for name, expected in EXPECTED_MARTS.items():
+        assert _sorted(spark.read.parquet(publish.parquet_copy_path(out, name)).collect()) == _sorted(expected), name
+    quiet = tempfile.mkdtemp(prefix="daily-")
+    run_daily(spark, orders, None, quiet, INSTANT, publish=False)
+    assert os.listdir(quiet) == ["lake"]
+    with pytest.raises(LoadCheckError, match="no orders file"):
+        run_daily(spark, f"{root}/nothing", prices, quiet, INSTANT)
+
+
+def test_lines_longer_than_their_header_are_refused(spark):
+    # An item list without quotes falls apart into several fields.
+    bad = ORDERS_CSV + '14,1,2024-02-29,1,[{"ProductID": 1, "Quantity": 2}]\n'
+    root, manifest = _landing(spark, orders_text=bad)
+    with pytest.raises(LoadCheckError, match="1 landed lines have more fields"):
+        _loads(spark, root, manifest)
+
+
+def test_new_order_columns_are_kept_as_text(spark):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    day2 = DAY + dt.timedelta(days=1)
+    head, *rest = ORDERS_CSV.splitlines()
+    wider = "\n".join([f"Sales channel,{head}", *[f'"web, {i}",{line}' for i, line in enumerate(rest, 1)]]) + "\n"
+    for day, text in ((DAY, ORDERS_CSV), (day2, wider)):
+        root, manifest = _landing(spark, orders_text=text, day=day)
+        ingest.bronze_ingest(*_loads(spark, root, manifest, day), lake, dt.datetime.combine(day, dt.time(6), dt.timezone.utc))
+    stored = snapshots.read_all_snapshots(spark, lake.bronze_orders)
+    got = {(r.ingestion_date, r.OrderID): r["Sales channel"] for r in stored.collect()}
+    assert got == {(DAY, i): None for i in range(1, 8)} | {(day2, i): f"web, {i}" for i in range(1, 8)}
+    assert "Sales channel" not in snapshots.read_snapshot(spark, lake.bronze_orders, DAY).columns
+
+
+def test_copies_are_compared_with_a_tolerance(spark):
+    mart = spark.createDataFrame([(1, "a", 100.0), (2, None, 5.0)], "id bigint, name string, revenue double")
+    off = lambda factor: mart.withColumn("revenue", F.col("revenue") * factor)
+    assert publish.same_rows(off(1 + 1e-12), mart) and not publish.same_rows(off(1 + 1e-6), mart)
+    assert not publish.same_rows(mart.union(mart.limit(1)), mart) and not publish.same_rows(mart.limit(1), mart)
+    blank = mart.fillna("")
+    assert publish.same_rows(blank, mart, blank_is_null=True) and not publish.same_rows(blank, mart)
