@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import with_payload
@@ -121,19 +121,53 @@ def unmatched_product_lines(lines: DataFrame, products: DataFrame | None) -> Dat
     )
 
 
-def orders_without_lines(orders: DataFrame) -> DataFrame:
-    """Orders that get an OrderID but no order line, with the reason ('empty' or 'unreadable')."""
+def read_item_lists(orders: DataFrame) -> DataFrame:
+    """Per order: whether its item list fails the payload gate (``gate``) and, if it gives no
+    items, why (``reason``), with its text.  Store it before filtering: Spark would copy the
+    parser into the filter."""
     parsed = with_payload(orders.select("OrderID", "file_name", "row_no", "products"))
-    return parsed.where(F.col("payload.status") == "none").select(
-        "OrderID", "file_name", "row_no", "products", F.col("payload.reason").alias("reason")
+    without = F.col("payload.status") == "none"
+    return parsed.select(
+        "OrderID", "file_name", "row_no", F.when(without, F.col("products")).alias("products"),
+        F.when(without, F.col("payload.reason")).alias("reason"), F.col("payload.gate").alias("gate"),
     )
 
 
+def orders_without_lines(item_lists: DataFrame) -> DataFrame:
+    """Orders that get an OrderID but no order line, with the reason ('empty' or 'unreadable')."""
+    return item_lists.where(F.col("reason").isNotNull()).drop("gate").select("OrderID", "file_name", "row_no", "products", "reason")
+
+
 def _within(a: F.Column, b: F.Column) -> F.Column:
     """Whether two revenues differ by at most 1e-9 of the second."""
     return F.abs(a - b) <= F.lit(1e-9) * F.abs(b)
 
 
+def row_differences(expected: DataFrame, actual: DataFrame, by: str) -> DataFrame:
+    """How the rows of two tables with the same columns differ, for each value of ``by``.
+
+    ``rows`` counts those of ``actual``, ``missing`` those that only ``expected`` has and
+    ``extra`` those that only ``actual`` has.  Repeated rows count each time, nulls are equal,
+    and so are doubles within 1e-9 of each other.
+    """
+    doubles = [f.name for f in expected.schema.fields if f.dataType.simpleString() == "double"]
+    keys = [c for c in expected.columns if c not in doubles]
+    rows = expected.withColumn("_actual", F.lit(0)).unionByName(actual.withColumn("_actual", F.lit(1)))
+    in_order = Window.partitionBy(*keys).orderBy(*doubles, "_actual")
+    apart = F.lit(False)
+    for c in doubles:
+        before = F.lag(c).over(in_order)
+        apart |= ~(F.col(c).eqNullSafe(before) | F.coalesce(_within(F.col(c), before), F.lit(False)))
+    rows = rows.withColumn("_apart", apart.cast("int")).withColumn("_alike", F.sum("_apart").over(in_order))
+    gap = F.sum("_actual") - F.sum(1 - F.col("_actual"))
+    alike = rows.groupBy(*keys, "_alike").agg(F.sum("_actual").alias("_rows"), gap.alias("_gap"))
+    return alike.groupBy(by).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.greatest(-F.col("_gap"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("_gap"), F.lit(0))).alias("extra"),
+    )
+
+
 def _gap_row(check: str, quantity_gap: F.Column, revenue_gap: F.Column, within: F.Column) -> list:
     return [
         F.lit(check).alias("check"),

@@ -197,15 +197,20 @@ def require_orders_load(rows_of_day: DataFrame, load_day: dt.date, with_payloads
     return counts["data_rows"]
 
 
-def require_item_payloads(orders: DataFrame, load_day: dt.date) -> None:
-    """Raise when any item list of an orders load fails the payload gate."""
-    failures = with_payload(orders.select("products")).where(F.col("payload.gate")).count()
+def require_readable(item_lists: DataFrame, load_day: dt.date) -> None:
+    """Raise when any row is marked as failing the payload gate (``gate``)."""
+    failures = item_lists.agg(F.count_if("gate")).first()[0]
     if failures:
         raise PayloadGateError(
             f"orders load {load_day} has {failures} item lists that cannot be expanded"
         )
 
 
+def require_item_payloads(orders: DataFrame, load_day: dt.date) -> None:
+    """Raise when any item list of an orders load fails the payload gate."""
+    require_readable(with_payload(orders.select("products")).select("payload.gate"), load_day)
+
+
 def price_load_failures(rows_of_day: DataFrame, headers: list[str | None]) -> dict:
     """Counts of the price checks for one load: lines, missing columns, bad prices."""
     missing = [

@@ -7,6 +7,8 @@ join, and that one becomes a broadcast when the price list passes a size check.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,3 +172,19 @@ def price_lines(lines: DataFrame, products: DataFrame | None) -> DataFrame:
         return lines_without_prices(lines)
     priced = line_revenue(default_product_fields(enrich_lines(lines, products)))
     return priced.select(*ORDER_LINE_COLUMNS)
+
+
+def price_lines_by_day(
+    lines: DataFrame, pricing: list[tuple[dt.date, dt.date | None]], price_rows: DataFrame
+) -> DataFrame:
+    """Lines of several loads, each priced with the price load that ``pricing`` gives for its
+    ``load_date``; loads with none are unpriced, and those that ``pricing`` lacks are left out."""
+    days = lines.sparkSession.createDataFrame(pricing, "load_date date, price_day date")
+    lines = lines.join(F.broadcast(days), "load_date")
+    used = sorted({price_day for _, price_day in pricing if price_day is not None})
+    if used:
+        prices = products_snapshot_with_day(price_rows.where(F.col("load_date").isin(used)))
+        lines = enrich_lines_by_day(lines, prices)
+    else:
+        lines = lines.withColumns({"ProductName": F.lit(None).cast("string"), "Price": F.lit(None).cast("double")})
+    return line_revenue(default_product_fields(lines)).drop("price_day")

@@ -125,19 +125,25 @@ def top_products_by_revenue(by_product: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def sample_orders(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Rows of a seeded sample of whole orders: those whose OrderID hashes below ``fraction``."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    buckets = 1 << 30
+    u = F.pmod(F.xxhash64(F.col("OrderID"), F.lit(seed)), F.lit(buckets)) / F.lit(float(buckets))
+    return rows.where(u < F.lit(fraction))
+
+
 def sampled_sales_by_month(lines: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Monthly revenue and quantity estimated from a Bernoulli sample of whole orders.
 
     An order is kept when a seeded hash of its OrderID falls below ``fraction``, so
     all of its lines are kept together, the sample needs no shuffle, and the same seed
     gives the same sample.  Sums of kept orders are divided by ``fraction``
-    (Horvitz-Thompson), an unbiased estimate of the full totals.
+    (Horvitz-Thompson), an unbiased estimate of the full totals.  Lines of orders that
+    ``sample_orders`` took before, with the same seed, all stay.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be in (0, 1]")
-    buckets = 1 << 30
-    u = F.pmod(F.xxhash64(F.col("OrderID"), F.lit(seed)), F.lit(buckets)) / F.lit(float(buckets))
-    kept = lines.where(u < F.lit(fraction))
+    kept = sample_orders(lines, fraction, seed)
     per_order = kept.groupBy("OrderID", "OrderDate").agg(
         revenue_sum().alias("_r"), F.sum("Quantity").alias("_q")
     )

@@ -35,7 +35,6 @@ from ledgerline.sources import publish as sinks
 from ledgerline.sources import snapshots
 from ledgerline.sources.landing_tables import LandingTables, read_landing_tables
 from ledgerline.sources.lake import Lake, read_order_lines, scan_order_lines as scan_view
-from ledgerline.sources.lake import write_marts as store_marts
 from ledgerline.sources.lake import write_order_lines as store_order_lines
 
 
@@ -230,8 +229,12 @@ def orders_without_lines(spark: SparkSession, folder: str, day: dt.date | None =
     """Orders that receive an OrderID but give no line, with the reason."""
     t = _open(spark, folder)
     d = day or defaults.default_orders_day(t)
-    defaults.require_payloads(t, d)
-    return audits.orders_without_lines(_orders(t, d, keep=("file_name", "row_no")))
+    read = audits.read_item_lists(_orders(t, d, keep=("file_name", "row_no")))
+    path = scratch_dir(spark, "item-lists")
+    read.write.parquet(path)
+    stored = spark.read.parquet(path)
+    checks.require_readable(stored, d)
+    return audits.orders_without_lines(stored)
 
 
 def order_day(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
@@ -351,8 +354,16 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 def sampled_sales_by_month(spark: SparkSession, folder: str, fraction: float = 0.1,
                            seed: int = 42) -> DataFrame:
-    """Monthly totals estimated from a seeded sample of whole orders."""
-    return mart_ops.sampled_sales_by_month(silver_lines(_open(spark, folder)), fraction, seed)
+    """Monthly totals estimated from a seeded sample of whole orders.
+
+    The checks look at every order of the load, but only sampled ones are expanded and priced.
+    """
+    t = _open(spark, folder)
+    d, p = _days(t, None, "default")
+    checks.require_orders_load(_rows_of(t, d), d, with_payloads=True)
+    sampled = mart_ops.sample_orders(_orders(t, d), fraction, seed)
+    lines = line_ops.build_order_lines(sampled, _products(t, p))
+    return mart_ops.sampled_sales_by_month(lines, fraction, seed)
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,18 +382,19 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded, expanded and written by one daily run, per stage."""
     t = _open(spark, folder)
     d, p = _days(t, None, "default")
-    lines = silver_lines(t, d, p)
-    lines_path = scratch_dir(spark, "row-counts")
-    store_order_lines(lines, lines_path)
-    stored = read_order_lines(spark, lines_path)
+    parsed = build.stage_parsed_orders(_orders(t, d))
+    build.gate_parsed_orders(parsed, d)
+    items = F.when(F.col("items").isNotNull(), F.size("items")).otherwise(0)
+    loaded = parsed.agg(F.count(F.lit(1)).alias("orders"), F.sum(items).alias("lines")).first()
+    lake = _lake(spark, "row-counts")
+    written = store_order_lines(line_ops.build_order_lines_from_parsed(parsed, _products(t, p)), lake.order_lines)
     counts = [
-        ("orders_loaded", _rows_of(t, d).count()),
+        ("orders_loaded", loaded["orders"]),
         ("products_loaded", 0 if p is None else t.price_rows.where(F.col("load_date") == F.lit(p)).count()),
-        ("lines_exploded", line_ops.explode_order_lines(_orders(t, d)).count()),
-        ("lines_written", stored.count()),
+        ("lines_exploded", loaded["lines"]),
+        ("lines_written", written),
     ]
-    for name, mart in mart_ops.build_marts(stored).items():
-        counts.append((name, mart.count()))
+    counts += [(name, rows) for name, (rows, _, _) in build.gold_build(spark, lake).items()]
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
@@ -413,19 +425,7 @@ def backfill_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     valid_prices = defaults.valid_price_days(t)
     pricing = [(d, max((p for p in valid_prices if p <= d), default=None)) for d in good]
     exploded = line_ops.explode_parsed(parsed.where(F.col("load_date").isin(good)), keys)
-    day_map = F.broadcast(spark.createDataFrame(pricing, "load_date date, price_day date"))
-    priced_days = sorted({p for _, p in pricing if p is not None})
-    lines = exploded.join(day_map, "load_date")
-    if priced_days:
-        prices = line_ops.products_snapshot_with_day(
-            t.price_rows.where(F.col("load_date").isin(priced_days))
-        )
-        lines = line_ops.enrich_lines_by_day(lines, prices)
-    else:
-        lines = lines.withColumns(
-            {"ProductName": F.lit(None).cast("string"), "Price": F.lit(None).cast("double")}
-        )
-    lines = line_ops.line_revenue(line_ops.default_product_fields(lines))
+    lines = line_ops.price_lines_by_day(exploded, pricing, t.price_rows)
     ts = F.col("OrderDate")
     agg = lines.groupBy(
         "load_date", date_fns.order_year(ts).alias("year"), date_fns.order_month(ts).alias("month")
@@ -546,7 +546,8 @@ def write_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five marts under a gold base location and read them back."""
     t = _open(spark, folder)
     lake = Lake(scratch_dir(spark, "write-marts"), gold_base=scratch_dir(spark, "gold-base"))
-    store_marts(mart_ops.build_marts(silver_lines(t)), lake)
+    store_order_lines(silver_lines(t), lake.order_lines)
+    build.gold_build(spark, lake)
     # Read back from the gold base, as a dashboard would.
     totals = {n: build.mart_totals(spark.read.parquet(lake.mart(n)), n) for n in MART_NAMES}
     return build.totals_frame(spark, totals)
@@ -672,8 +673,8 @@ def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for feed, base in (("orders", lake.bronze_orders), ("products", lake.bronze_products)):
         try:
-            stored = spark.read.parquet(base)
-        except Exception:
+            stored = snapshots.read_all_snapshots(spark, base)
+        except MissingLayerError:
             continue
         counts = stored.groupBy("ingestion_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         latest = snapshots.latest_snapshot_day(spark, base)

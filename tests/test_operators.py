@@ -108,7 +108,7 @@ def test_reconciliation_flags_a_wrong_mart(spark):
 
 
 def test_orders_without_lines_reasons(spark):
-    from ledgerline.operators.audits import orders_without_lines
+    from ledgerline.operators.audits import orders_without_lines, read_item_lists
     from ledgerline.settings import prepare_session
 
     prepare_session(spark)
@@ -117,7 +117,7 @@ def test_orders_without_lines_reasons(spark):
         (5, "f", 5, "not json"), (6, "f", 6, '[{"ProductID": 1, "Quantity": 2}]'),
     ]
     df = spark.createDataFrame(rows, "OrderID bigint, file_name string, row_no bigint, products string")
-    got = {r.OrderID: r.reason for r in orders_without_lines(df).collect()}
+    got = {r.OrderID: r.reason for r in orders_without_lines(read_item_lists(df)).collect()}
     assert got == {1: "empty", 2: "empty", 3: "empty", 4: "unreadable", 5: "unreadable"}
 
 
@@ -134,3 +134,13 @@ def test_broadcast_only_within_limits(spark):
         return "ResolvedHint" in d._jdf.queryExecution().analyzed().toString()
 
     assert hinted(small) and not hinted(big_rows) and not hinted(big_bytes)
+
+
+def test_row_differences_count_repeats_and_take_close_doubles_as_equal(spark):
+    from ledgerline.operators.audits import row_differences
+
+    schema = "day string, id bigint, x double"
+    expected = [("a", 1, 1.0), ("a", 1, 1.0), ("a", None, None), ("b", 1, 2.0), ("c", 1, 1.0)]
+    actual = [("a", 1, 1.0 + 1e-12), ("a", None, None), ("b", 1, 2.1), ("b", 1, 2.0), ("d", 2, None)]
+    got = row_differences(spark.createDataFrame(expected, schema), spark.createDataFrame(actual, schema), "day")
+    assert sorted(map(tuple, got.collect())) == [("a", 2, 1, 0), ("b", 2, 0, 1), ("c", 0, 1, 0), ("d", 1, 0, 1)]
