@@ -868,9 +868,8 @@ SELECT "check", qg = 0 AND rg <= 1e-9 * total AS ok, CAST(qg AS BIGINT) AS quant
 FROM gaps
 """
 
-# Per feed and load day of landed files: files with content (zero-byte files carry
-# nothing), lines and failing counts -- the status a landing stream reports once every
-# file has arrived.
+# Per feed and load day of landed files: files, lines and failing counts -- the status a
+# landing stream reports once every file has arrived.
 LANDED_LOAD_STATUS = f"""
 WITH items AS ({_ITEM_LIST_FACTS}),
 order_files AS (
@@ -884,7 +883,7 @@ price_files AS (
            COUNT(*) FILTER (WHERE NOT {_PRICE_IS_MISSING} AND NOT COALESCE({_PRICE_IS_NUMBER}, false)) AS bad_prices
     FROM price_rows GROUP BY file_name
 )
-SELECT f.feed, f.load_date, CAST(COUNT(*) FILTER (WHERE f.header IS NOT NULL) AS BIGINT) AS files,
+SELECT f.feed, f.load_date, CAST(COUNT(*) AS BIGINT) AS files,
        CAST(COALESCE(SUM(CASE WHEN f.header IS NULL THEN 0
                               WHEN f.feed = 'orders' THEN o.lines ELSE p.lines END), 0) AS BIGINT) AS lines,
        CAST(COALESCE(SUM(CASE WHEN f.header IS NOT NULL AND f.feed = 'orders' THEN o.bad_dates END), 0) AS BIGINT) AS bad_dates,
