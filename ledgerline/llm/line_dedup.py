@@ -5,9 +5,9 @@ small, start within each task and merge when lines are grouped, so a line that s
 third of all documents moves as one sketch per task.  Lines whose estimate is clearly above
 or below the threshold are settled; only those near it are counted exactly.
 
-Defined results: lines are compared without white space at their ends; blank lines and
-lines shorter than ``MIN_CHARS`` always stay; documents without a site make one site
-together; a null text stays null.
+Defined results: lines are compared without white space at their ends; blank lines always
+stay, and any other line goes by its number of sites alone, however short it is; documents
+without a site make one site together; a null text stays null.
 """
 
 from __future__ import annotations
@@ -20,17 +20,15 @@ from ledgerline.operators.sizing import broadcast_if_small
 
 #: Sites on which a line must stand to be removed.
 MIN_SITES = 10
-#: Shorter lines are everyday phrases that sites share by chance.
-MIN_CHARS = 15
 #: Relative standard error of a sketch, and how far from the threshold an estimate settles a line.
 SKETCH_ERROR = 0.15
 SETTLED = 0.6
 
 
 def _line_hash(line: Column) -> Column:
-    """The same for equal lines; null for lines that always stay."""
-    bare = F.trim(F.regexp_replace(line, "[\\t\\r]", " "))
-    return F.when(F.length(bare) >= MIN_CHARS, F.xxhash64(bare))
+    """The same for equal lines; null for blank lines, which always stay."""
+    bare = F.trim(F.regexp_replace(line, "[\\t\\r\\x0B\\x0C]", " "))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:

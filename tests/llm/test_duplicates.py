@@ -119,11 +119,11 @@ def test_repeated_passages_equal_brute_force(documents, odd_rows):
 
 def test_shared_lines_go_and_others_stay(documents):
     notice = "All rights reserved by the publisher"
-    rows = [(i, f"own line number {i} here\n {notice} \nshort", f"site{i % 12}") for i in range(40)]
+    rows = [(i, f"own line number {i} here\n {notice} \n\nHome", f"site{i % 12}") for i in range(40)]
     rows += [(50, None, None), (51, "", "site1"), (52, "only on a few sites, this line", "site1"), (53, "only on a few sites, this line", "site2")]
     docs = documents(rows)
     got = {r.doc_id: r for r in line_dedup.remove_shared_lines(docs, 10).collect()}
-    assert got[3].text == "own line number 3 here\nshort" and got[3].removed_lines == 1
+    assert got[3].text == "own line number 3 here\n" and got[3].removed_lines == 2
     assert got[50].text is None and got[51].text == "" and got[52].text == rows[-2][1]
     assert {r.removed_lines for r in line_dedup.remove_shared_lines(docs, 13).collect()} == {0}
 
