@@ -29,9 +29,9 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings that may be random: long, with a letter and a digit.
+#: Strings that may be random.
 OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-IDENTIFIER = re.compile(r"[0-9A-Fa-f_=-]+")  # digests, UUIDs, numbers, rules
+IDENTIFIER = re.compile(r"[0-9A-Fa-f+/_=-]+")  # digests, UUIDs, numbers, rules
 #: At most so many characters per token make a string random.
 RANDOM_RATIO = 2.0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,7 +59,7 @@ def random_strings(text: str, vocabulary: tiktoken.Encoding, known: list[Span])
     found = []
     for m in OPAQUE.finditer(text):
         string = m[0]
-        if string.isalpha() or IDENTIFIER.fullmatch(string) or not any(map(str.isdigit, string)):
+        if IDENTIFIER.fullmatch(string):
             continue
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue

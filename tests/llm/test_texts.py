@@ -50,6 +50,11 @@ def test_secrets(documents, odd_rows, tokenizers):
     assert got[3].spans == "" and got[6].spans == ""
 
 
+def test_random_strings_without_digits(tokenizers):
+    vocabulary = secret_scan.load_vocabulary(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    assert secret_scan.random_strings("see qZpKxLmRtVwBnYcGhJdSf", vocabulary, []) == [(4, 3, 25)]  # made up for the test
+
+
 def test_edited_texts_take_the_next_documents_beginning(documents, odd_rows):
     rows = [r for r in odd_rows if r[0] != 2] + [(2, "héllo 😀 wörld, twice"), (30, "tail")]
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(rows)).collect()}
