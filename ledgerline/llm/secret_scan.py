@@ -2,8 +2,12 @@
 
 A vocabulary learned from ordinary text spends few tokens on words and names, but about one
 token for every one or two characters of a random string.  Long strings with a low number
-of characters per token are therefore reported, unless they are digests (hex of a usual
-digest length), UUIDs or other identifiers made of hex or digits only.
+of characters per token are therefore reported, with digits or without, unless they are
+digests, UUIDs or other identifiers made of hex or digits only.
+
+Secrets often stand in paths and addresses.  Strings are therefore judged by their parts
+between separators: neighbouring parts that are random together make one span, so that
+readable parts neither hide a secret nor belong to its span.
 
 Spans count code points, the end is exclusive.  Defined results: a null text has no spans;
 spans of one kind never overlap, those of different kinds may, but no ``random`` span
@@ -16,6 +20,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from string import hexdigits
 
 import pyarrow as pa
 import tiktoken
@@ -29,11 +34,15 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings that may be random.
-OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-IDENTIFIER = re.compile(r"[0-9A-Fa-f+/_=-]+")  # digests, UUIDs, numbers, rules
+#: Strings that may hold a random one of at least ``LEAST_CHARS`` characters, and their parts.
+LEAST_CHARS = 20
+OPAQUE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
+PART = re.compile(r"([A-Za-z0-9]+)(?:={1,2}(?![A-Za-z0-9+=]))?")  # with the padding of base64
+IDENTIFIER = re.compile(rf"(?<![A-Za-z0-9])[0-9A-Fa-f](?:[+/_=-]*[0-9A-Fa-f]){{{LEAST_CHARS - 1},}}(?![A-Za-z0-9])")  # digests, UUIDs, numbers
 #: At most so many characters per token make a string random.
 RANDOM_RATIO = 2.0
+#: Characters that are tokenized at once, since the time for a long word grows with its square.
+TOKENIZED_CHARS = 1000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -54,17 +63,53 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _without(text: str, spans: list[Span]) -> str:
+    """``text`` with spaces in place of ``spans``, which are in order."""
+    kept, at = [], 0
+    for start, _, end in spans:
+        if end > at:
+            kept += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join([*kept, text[at:]])
+
+
+def _surplus(string: str, vocabulary: tiktoken.Encoding) -> float:
+    """Characters that ``string`` falls short of ``RANDOM_RATIO`` a token; below 0 if it is readable."""
+    tokens = sum(len(vocabulary.encode_ordinary(string[i : i + TOKENIZED_CHARS])) for i in range(0, len(string), TOKENIZED_CHARS))
+    return RANDOM_RATIO * tokens - len(string)
+
+
+def _peaks(surplus: list[float]) -> Iterator[tuple[int, int]]:
+    """Runs of neighbours (first, end) with the highest sums, from left to right."""
+    first = 0
+    while first < len(surplus):
+        total, best, end = 0.0, 0.0, first
+        for i in range(first, len(surplus)):
+            total += surplus[i]
+            if total < 0:
+                break
+            if total >= best:
+                best, end = total, i + 1
+        if end > first:
+            yield first, end
+        first = max(end, first + 1)
+
+
 def random_strings(text: str, vocabulary: tiktoken.Encoding, known: list[Span]) -> list[Span]:
     """Spans of strings that take many tokens for their length, outside the known ones."""
     found = []
+    text = _without(text, known)
+    if not OPAQUE.search(text):
+        return found
+    text = _without(text, [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)])
     for m in OPAQUE.finditer(text):
-        string = m[0]
-        if IDENTIFIER.fullmatch(string):
-            continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        if len(string) <= RANDOM_RATIO * len(vocabulary.encode_ordinary(string)):
-            found.append((m.start(), 3, m.end()))
+        parts = list(PART.finditer(text, m.start(), m.end()))
+        for first, end in _peaks([_surplus(part[1], vocabulary) for part in parts]):
+            whole = end - first == len(parts)
+            start, stop = m.span() if whole else (parts[first].start(), parts[end - 1].end())
+            string = "".join(part[1] for part in parts[first:end])
+            if stop - start >= LEAST_CHARS and not set(string) <= set(hexdigits) and _surplus(string, vocabulary) >= 0:
+                found.append((start, 3, stop))
     return found
 
 

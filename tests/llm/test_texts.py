@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -50,9 +51,18 @@ def test_secrets(documents, odd_rows, tokenizers):
     assert got[3].spans == "" and got[6].spans == ""
 
 
-def test_random_strings_without_digits(tokenizers):
+def test_random_strings_without_digits_and_in_paths(tokenizers):
     vocabulary = secret_scan.load_vocabulary(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
-    assert secret_scan.random_strings("see qZpKxLmRtVwBnYcGhJdSf", vocabulary, []) == [(4, 3, 25)]  # made up for the test
+    rng = random.Random(4)
+    for alphabet in (string.ascii_letters, string.ascii_letters + string.digits):
+        for before in ("", "/services/T00000000/B00000000/", "example/customer/account/settings/", "id-123e4567-e89b-12d3-a456-426614174000/"):
+            for _ in range(50):
+                secret = "".join(rng.choices(alphabet, k=24))  # made up for the test
+                text = f"see {before}{secret}/settings now"
+                at = text.index(secret)
+                assert secret_scan.random_strings(text, vocabulary, []) == [(at, 3, at + 24)]
+    for readable in ("state-of-the-art-and-so-on", "example/customer/account/settings", "2024/01/02/2024/01/02/10", "-" * 40, "id-123e4567-e89b-12d3-a456-426614174000"):
+        assert secret_scan.random_strings(readable, vocabulary, []) == []
 
 
 def test_edited_texts_take_the_next_documents_beginning(documents, odd_rows):
