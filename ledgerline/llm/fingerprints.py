@@ -7,13 +7,18 @@ hash of the whole, and the hashes of prefixes and suffixes whose lengths are mul
 power of two.  Two fingerprints thus tell how much of the texts agrees from the front and
 from the back, without the texts.
 
+Copies that differ near both ends, or in many places, agree in between.  The fingerprint
+therefore also has the hashes of all chunks of the text.  Chunks begin where the content
+says so, whatever stands before, and equal chunks are found wherever they stand.
+
 Defined results: a null text counts as empty; equal texts have equal fingerprints and
-likeness 1; texts without a common beginning or end have likeness 0.
+likeness 1; texts without a common beginning, end or chunk have likeness 0.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,12 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.words import bound_arrow_batches
+from ledgerline.llm.words import bound_arrow_batches, mix
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_103_515_245, 1_566_083_941)
 #: At most so many prefixes and so many suffixes are sampled.
 SAMPLES = 24
+#: A chunk begins where the next ``GRAM`` characters hash lower than at so many places before and after.
+REACH = 16
+GRAM = 4
+#: Shorter texts have smaller chunks as well.
+SHORT_TEXT = 1024
+SHORT_REACH = 3
+#: Longer chunks, as periodic texts have, are cut.
+MOST_CHUNK = 255
 
 
 class _Powers:
@@ -56,6 +69,7 @@ class PrefixHashes:
     def __init__(self, text: str) -> None:
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
         self.n = len(codes)
+        self.codes = codes
         self.sums = []
         for (up, _), prime in zip(_Powers.get(self.n + 1), PRIMES):
             sums = np.zeros(self.n + 1, dtype=np.uint64)
@@ -73,6 +87,36 @@ class PrefixHashes:
     def span(self, start: int, end: int) -> int:
         return int(self.spans(np.array([start]), np.array([end]))[0])
 
+    def chunks(self, reach: int) -> str:
+        """Hash (8 hex digits) and length (2) of each chunk of the text, in order."""
+        starts = np.append(_chunk_starts(self.codes, reach), self.n)
+        pieces = -(-np.diff(starts) // MOST_CHUNK)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.append(np.repeat(starts[:-1], pieces) + nth * MOST_CHUNK, self.n)
+        out = np.empty(len(starts) - 1, dtype=[("hash", ">u4"), ("length", "u1")])
+        out["hash"] = self.spans(starts[:-1], starts[1:]) & np.uint64(0xFFFFFFFF)
+        out["length"] = np.diff(starts)
+        return out.tobytes().hex()
+
+
+def _chunk_starts(codes: np.ndarray, reach: int) -> np.ndarray:
+    """0 and all places whose next characters hash lower than those at ``reach`` places on either side."""
+    n = len(codes) - GRAM + 1
+    if n <= 2 * reach:
+        return np.zeros(1, np.int64)
+    grams = codes[:n].copy()
+    for i in range(1, GRAM):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[i : n + i]
+    grams = mix(grams)
+    lowest, size = grams, 1
+    while size < reach:  # the lowest of 1, 2, 4, ... places from each one on
+        step = min(size, reach - size)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        size += step
+    middle = grams[reach:-reach]
+    starts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle < lowest[reach + 1 :])) + reach
+    return np.append(0, starts)
+
 
 def _longest(agrees: Callable[[int], bool], most: int) -> int:
     """The largest n up to ``most`` with ``agrees(n)``, which holds up to some n and never after."""
@@ -89,7 +133,7 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
 
 
 def fingerprint(text: str) -> str:
-    """``length.step.whole.prefixes.suffixes`` in hex; the samples are 8 digits each."""
+    """``length.step.whole.prefixes.suffixes.chunks.small`` in hex; the samples are 8 digits each, the chunks 10."""
     hashes = PrefixHashes(text)
     n = hashes.n
     step = max(0, (max(n - 1, 0) // SAMPLES).bit_length())
@@ -98,14 +142,22 @@ def fingerprint(text: str) -> str:
     suffixes = hashes.spans(n - sizes, np.full(len(sizes), n))
     whole = hashes.span(0, n)
     samples = [(x & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex() for x in (prefixes, suffixes)]
-    return f"{n:x}.{step:x}.{whole:x}.{samples[0]}.{samples[1]}"
+    small = hashes.chunks(SHORT_REACH) if n < SHORT_TEXT else ""
+    return f"{n:x}.{step:x}.{whole:x}.{samples[0]}.{samples[1]}.{hashes.chunks(REACH)}.{small}"
+
+
+def _shared_chunks(a: str, b: str) -> int:
+    """Characters in chunks that both lists have, each as often as in both."""
+    one, other = (Counter(x[i : i + 10] for i in range(0, len(x), 10)) for x in (a, b))
+    return sum(int(chunk[8:], 16) * times for chunk, times in (one & other).items())
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that agrees from the front or from the back, by fingerprints alone."""
+    """Share of the longer text that the other has too, from the front and the back or in chunks, by fingerprints alone."""
     if a == b:
         return 1.0
     (n, step, _, *own), (m, step_b, _, *other) = a.split("."), b.split(".")
+    chunks = max(map(_shared_chunks, own[2:], other[2:]))
     lengths = int(n, 16), int(m, 16)
     steps = int(step, 16), int(step_b, 16)
     most = max(steps)
@@ -114,8 +166,8 @@ def likeness(a: str, b: str) -> float:
         at = (i << most - its_step) * 8
         return digits[at - 8 : at]
 
-    agree = [_longest(lambda i: sample(x, steps[0], i) == sample(y, steps[1], i), min(lengths) >> most) for x, y in zip(own, other)]
-    return min(min(lengths), sum(agree) << most) / max(lengths) if max(lengths) else 1.0
+    agree = [_longest(lambda i: sample(x, steps[0], i) == sample(y, steps[1], i), min(lengths) >> most) for x, y in zip(own[:2], other[:2])]
+    return max(chunks, min(min(lengths), sum(agree) << most)) / max(lengths) if max(lengths) else 1.0
 
 
 def _dealt_in_order(docs: DataFrame, key: str, text: str) -> DataFrame:

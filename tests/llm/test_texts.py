@@ -91,6 +91,16 @@ def test_longest_common_extension_and_likeness():
     assert fingerprints.likeness(one, one) == 1
 
 
+@pytest.mark.parametrize("n", [20, 100, 255, 260, 1000, 40_000])
+def test_copies_that_differ_at_both_ends_are_alike(n):
+    rng = random.Random(n)
+    middle = "".join(rng.choices("abcdefgh ", k=n))
+    one, other, moved = (fingerprints.fingerprint(x) for x in (f"x{middle}y", f"z{middle}w", f"{middle[n // 2:]}, {middle[: n // 2]}"))
+    assert (0.3 if n < 50 else 0.6) <= fingerprints.likeness(one, other) < 1
+    assert n < 50 or fingerprints.likeness(one, moved) >= 0.5
+    assert fingerprints.likeness(one, fingerprints.fingerprint("".join(rng.choices("ijklmnop", k=n)))) == 0
+
+
 def test_urls_follow_the_longest_rule_then_the_model(spark):
     labelled = spark.createDataFrame([(f"http://casino{i}.example/win", 1) for i in range(20)] + [(f"http://school{i}.example/map", 0) for i in range(30)] + [(None, None)], "url string, blocked int")
     model = url_filter.fit_url_model(labelled)
