@@ -28,13 +28,12 @@ from ledgerline.llm.words import bound_arrow_batches, text_blocks
 UNKNOWN = "und"
 #: Labelled documents per language that are read for fitting (about; chosen by hash of the id).
 FIT_DOCUMENTS = 3000
-#: Slots of the filter, as a power of two; a slot is 8 bytes.
+#: Slots of the filter, as a power of two; a slot has 8 bytes for every ``WORD_BITS`` languages.
 SLOT_BITS = 20
+WORD_BITS = 64
 GRAM = 4
 #: An n-gram belongs to the languages where it is at least so frequent, against the one that has it most.
 LEAST_SHARE = 0.1
-#: Languages that fit in a slot; rarer ones can't be learned.
-MOST_LANGUAGES = 63
 
 _CLEAN = np.arange(256, dtype=np.uint8)
 _CLEAN[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
@@ -43,7 +42,7 @@ _MULTIPLIERS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B))
 
 class LanguageModel(NamedTuple):
     languages: list[str]  # by number of labelled documents
-    slots: np.ndarray
+    slots: np.ndarray  # a row for each word of the slots
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,16 +83,18 @@ def fit_languages(labelled: DataFrame, *, key: str = "doc_id", text: str = "text
     bound_arrow_batches(labelled.sparkSession)
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     most = F.desc("count")
-    counts = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(most, "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(most, "lang").collect()
     languages = [r["lang"] for r in counts]
+    slots = np.zeros((-(-len(languages) // WORD_BITS), 1 << SLOT_BITS), np.uint64)
     if not languages:
-        return LanguageModel([], np.zeros(1 << SLOT_BITS, np.uint64))
+        return LanguageModel([], slots)
+    numbers = {x: i for i, x in enumerate(languages)}
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, documents / r["count"]))])
     sample = labelled.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_003)) < 1_000_003 * F.element_at(share, F.col(lang)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of = np.array([languages.index(x) for x in batch.column(1).to_pylist()])
+            of = np.array([numbers[x] for x in batch.column(1).to_pylist()])
             for rows, data, offsets in text_blocks(_lower(batch, text), text):
                 grams, first = _grams(data, offsets)
                 own, of = of[: rows.num_rows], of[rows.num_rows :]
@@ -107,15 +108,13 @@ def fit_languages(labelled: DataFrame, *, key: str = "doc_id", text: str = "text
     total = F.element_at(F.create_map(*[F.lit(x) for kv in totals.items() for x in kv]), F.col("lang")) if totals else F.lit(1)
     often = counted.where("times > 1").select("gram", "lang", (F.col("times") / total).alias("share"))
     users = often.groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("users"), F.max("share").alias("most"))
-    bits = F.aggregate(
-        F.filter("users", lambda u: u["share"] >= LEAST_SHARE * F.col("most")), F.lit(0).cast("long"),
-        lambda mask, u: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), u["lang"])),
-    )
+    user = F.explode(F.filter("users", lambda u: u["share"] >= LEAST_SHARE * F.col("most"))["lang"]).alias("lang")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("lang") % WORD_BITS)
     slot = [F.shiftright((F.col("gram") * int(m)).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS) for m in _MULTIPLIERS]
-    filled = users.select(F.explode(F.array(*slot)).alias("slot"), bits.alias("bits")).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
-    table = filled.toArrow()  # at most one row for each slot
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
-    slots[table.column("slot").to_numpy()] = table.column("bits").to_numpy().astype(np.uint64)
+    word = F.floor(F.col("lang") / WORD_BITS).cast("int").alias("word")
+    filled = users.select("gram", user).select(F.explode(F.array(*slot)).alias("slot"), word, bit.alias("bits")).groupBy("word", "slot").agg(F.bit_or("bits").alias("bits"))
+    table = filled.toArrow()  # at most one row for each word of each slot
+    slots[table.column("word").to_numpy(), table.column("slot").to_numpy()] = table.column("bits").to_numpy().astype(np.uint64)
     return LanguageModel(languages, slots)
 
 
@@ -129,18 +128,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = shared.value
-        bits = [np.uint64(i) for i in range(len(languages))]
-        wrong = np.array([float(((slots >> b) & np.uint64(1)).mean()) ** len(_MULTIPLIERS) for b in bits])
+        bits = [(i // WORD_BITS, np.uint64(i % WORD_BITS)) for i in range(len(languages))]
+        wrong = np.array([float(((slots[word] >> b) & np.uint64(1)).mean()) ** len(_MULTIPLIERS) for word, b in bits])
         for batch in batches:
             letters = pc.match_substring_regex(batch.column(batch.schema.get_field_index(text)).fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             best, shares = [], []
             for _, data, offsets in text_blocks(_lower(batch, text), text) if languages else ():
                 grams, first = _grams(data, offsets)
-                users = slots[(grams * _MULTIPLIERS[0]) >> np.uint32(32 - SLOT_BITS)] & slots[(grams * _MULTIPLIERS[1]) >> np.uint32(32 - SLOT_BITS)]
+                one, other = ((grams * m) >> np.uint32(32 - SLOT_BITS) for m in _MULTIPLIERS)
+                users = [word[one] & word[other] for word in slots]
                 n = np.maximum(np.diff(first), 1)
                 counts = np.empty((len(languages), len(n)))
-                for i, b in enumerate(bits):
-                    up_to = np.concatenate([[0], np.cumsum((users >> b) & np.uint64(1), dtype=np.int64)])
+                for i, (word, b) in enumerate(bits):
+                    up_to = np.concatenate([[0], np.cumsum((users[word] >> b) & np.uint64(1), dtype=np.int64)])
                     counts[i] = up_to[first[1:]] - up_to[first[:-1]]
                 share = np.clip((counts / n - wrong[:, None]) / (1 - wrong[:, None]), 0, 1)
                 best.append(share.argmax(axis=0))

@@ -36,6 +36,17 @@ def test_languages_of_odd_rows(corpus, documents, odd_rows):
     assert {r.lang_pred for r in language_id.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(documents):
+    rng = random.Random(6)
+    rows = []
+    for n in range(130):  # invented languages, each with words of its own
+        words = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(12)]
+        rows += [(1000 * n + i, " ".join(rng.choices(words, k=30)), "a", f"l{n}") for i in range(3)]
+    docs = documents(rows)
+    got = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert len(got) == len(rows) and all(r.lang_pred == r.lang and r.score > 0.5 for r in got)
+
+
 def test_secrets(documents, odd_rows, tokenizers):
     # Made-up credentials.
     rows = [
