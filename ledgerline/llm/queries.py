@@ -10,14 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, fingerprints, language_id, line_dedup, mixing, near_dedup, packing, repeated_passages, secret_scan
+from ledgerline.llm import exact_dedup, filter_audit, fingerprints, language_id, line_dedup, mixing, near_dedup, packing, repeated_passages, secret_scan, token_files
+from ledgerline.settings import scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Weights of the sources in order of name, again and again; words of the mix against those there are; most passes over a source.
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MOST_PASSES = 2.0
+#: Letters of the audited filters: short, repetitive, shouting, symbols, copies.
+AUDITED_FILTERS = "ABCDE"
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +78,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that ten or more sources share."""
     return line_dedup.remove_shared_lines(documents(spark, folder)).select("doc_id", "source", "text", "removed_lines")
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from the files they were written to."""
+    docs = documents(spark, folder)
+    path = scratch_dir(spark, "token-ids")
+    token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    stored = token_files.read_token_files(spark, path, docs.schema["doc_id"].dataType)
+    return stored.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, per language."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return filter_audit.audit_orders(filter_audit.failure_cells(documents(spark, folder), labels), AUDITED_FILTERS)
