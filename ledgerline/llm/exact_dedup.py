@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import SPACES, first_of_each, fixed, without_rows
+from ledgerline.llm.tables import SPACES, first_of_each, fixed, with_row_key, without_rows
 
 #: Runs that one round merges into one.
 FAN_IN = 16
@@ -77,6 +77,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for every distinct text; rows that repeat an id count once."""
-    dropped = fixed(exact_duplicates(docs, key, text).where(~F.col("kept")).select(key))
-    return first_of_each(without_rows(docs, dropped, key), key)
+    """``docs`` with one row for every distinct text, also where ids are missing or repeated."""
+    rows, row_key = with_row_key(docs, key, text)
+    dropped = fixed(exact_duplicates(rows, row_key, text).where(~F.col("kept")).select(row_key))
+    return first_of_each(without_rows(rows, dropped, row_key), row_key)

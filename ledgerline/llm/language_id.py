@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,12 @@ def _lower(batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
     return batch.set_column(at, text, pc.utf8_lower(batch.column(at).fill_null("")))
 
 
+def _low_product(gram: Column, multiplier: int) -> Column:
+    """The low 32 bits of a product of two 32-bit numbers, half by half so that it stays within 64 bits."""
+    high = (F.shiftright(gram, 16) * multiplier).bitwiseAND(0xFFFF) * (1 << 16)
+    return (gram.bitwiseAND(0xFFFF) * multiplier + high).bitwiseAND(0xFFFFFFFF)
+
+
 def fit_languages(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Learn which languages use which n-grams from about ``documents`` labelled texts of each language."""
     bound_arrow_batches(labelled.sparkSession)
@@ -106,11 +112,11 @@ def fit_languages(labelled: DataFrame, *, key: str = "doc_id", text: str = "text
     counted = fixed(counted)
     totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("times").alias("n")).collect()}
     total = F.element_at(F.create_map(*[F.lit(x) for kv in totals.items() for x in kv]), F.col("lang")) if totals else F.lit(1)
-    often = counted.where("times > 1").select("gram", "lang", (F.col("times") / total).alias("share"))
-    users = often.groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("users"), F.max("share").alias("most"))
+    shares = counted.select("gram", "lang", (F.col("times") / total).alias("share"))
+    users = shares.groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("users"), F.max("share").alias("most"))
     user = F.explode(F.filter("users", lambda u: u["share"] >= LEAST_SHARE * F.col("most"))["lang"]).alias("lang")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("lang") % WORD_BITS)
-    slot = [F.shiftright((F.col("gram") * int(m)).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS) for m in _MULTIPLIERS]
+    slot = [F.shiftright(_low_product(F.col("gram"), int(m)), 32 - SLOT_BITS) for m in _MULTIPLIERS]
     word = F.floor(F.col("lang") / WORD_BITS).cast("int").alias("word")
     filled = users.select("gram", user).select(F.explode(F.array(*slot)).alias("slot"), word, bit.alias("bits")).groupBy("word", "slot").agg(F.bit_or("bits").alias("bits"))
     table = filled.toArrow()  # at most one row for each word of each slot

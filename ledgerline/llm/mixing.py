@@ -32,8 +32,8 @@ def sized(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     return docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _place(key).alias("place"))
 
 
-def _place(key: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - DIGIT_BITS * DIGITS)
+def _place(*of: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*of), 64 - DIGIT_BITS * DIGITS)
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -135,16 +135,12 @@ def mix_sizes(docs: DataFrame, weights: list[float], share: float = 1.0, most: f
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 1.0, *, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents of the mix: a row for each time that one is taken.
 
-    Where a budget ends within a document, that row has only the document's first words.
+    Documents are whole: the one in which a budget ends is taken if at least half of it fits.
+    Their order depends on the text too, so that rows without an id of their own stand apart.
     """
-    sizes = fixed(sized(docs, key, text, source))
-    budgets = source_budgets(sizes, weights, share, most)
     row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
-    taken = with_budgets(
-        docs.select(row, F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _place(key).alias("place")), budgets
-    ).select("row", "size", words_taken().alias("taken")).where("taken > 0")
-    each = taken.select("row", "size", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("time"), "taken")
-    words = F.col("taken") - (F.col("time") - 1) * F.col("size")
-    first_words = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), words.cast("string"), F.lit("}+"))
-    cut = F.when(words >= F.col("size"), F.col(f"row.{text}")).otherwise(F.regexp_substr(F.col(f"row.{text}"), first_words))
-    return each.select(*[cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    own = [F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _place(key, text).alias("place")]
+    budgets = source_budgets(fixed(docs.select(*own)), weights, share, most)
+    times = F.round(words_taken() / F.col("size")).cast("int")
+    taken = with_budgets(docs.select(row, *own).where("size > 0"), budgets).select("row", times.alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

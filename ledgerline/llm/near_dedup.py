@@ -26,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import components
-from ledgerline.llm.tables import first_of_each, fixed, without_rows
+from ledgerline.llm.tables import first_of_each, fixed, with_row_key, without_rows
 from ledgerline.llm.words import bound_arrow_batches, mix, sequence_hashes, text_blocks, word_table
 from ledgerline.operators.sizing import broadcast_if_small
 
@@ -132,7 +133,7 @@ def _links_in_block(likeness: int):
         apart = block.column("apart").to_numpy(zero_copy_only=False)
         ids, group = block.column("id"), block.column("component").to_numpy()
         sets = block.column("shingles").combine_chunks()
-        values, ends = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pa.compute.list_value_length(sets).to_numpy())])
+        values, ends = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(sets).to_numpy())])
         members = np.flatnonzero(~apart)  # all of one block of the list; the others are those to link
         size = np.diff(ends)
         owner = np.repeat(np.arange(len(size)), size)
@@ -206,6 +207,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, likeness: int = LIKENESS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    groups = near_duplicates(docs, key=key, text=text, shingle_words=shingle_words, likeness=likeness)
-    return first_of_each(without_rows(docs, fixed(groups.where("not kept").select(key)), key), key)
+    """``docs`` with one document of each group of near duplicates, also where ids are missing or repeated."""
+    rows, row_key = with_row_key(docs, key, text)
+    groups = near_duplicates(rows, key=row_key, text=text, shingle_words=shingle_words, likeness=likeness)
+    return first_of_each(without_rows(rows, fixed(groups.where("not kept").select(row_key)), row_key), row_key)

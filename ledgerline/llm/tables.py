@@ -9,6 +9,7 @@ from ledgerline.operators.sizing import broadcast_if_small
 from ledgerline.settings import shared_dir
 
 SPACES = " \t\n\x0b\x0c\r"
+ROW_KEY = "__row"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -33,11 +34,23 @@ def without_rows(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     return docs.join(broadcast_if_small(dropped.select(key)), key, "left_anti").select(*docs.columns)
 
 
-def first_of_each(docs: DataFrame, key: str) -> DataFrame:
-    """One row for each non-null ``key``; rows that repeat a key are looked at only if there are any."""
-    repeated = docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    repeated = fixed(repeated)
+def with_row_key(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells its rows apart, equal rows aside.
+
+    That is ``key`` if its values are there and unique, else a further column ``ROW_KEY`` with
+    the id and a hash of the text.  It is never null, and rows without an id come last.
+    """
+    repeated = docs.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
     if repeated.isEmpty():
+        return docs, key
+    row = F.struct(F.col(key).isNull().alias("no_id"), F.col(key).alias("id"), F.xxhash64(text).alias("text"), F.xxhash64(F.lit(1), text).alias("check"))
+    return docs.withColumn(ROW_KEY, row), ROW_KEY
+
+
+def first_of_each(docs: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` of ``with_row_key``; only repeated rows are looked at."""
+    if key != ROW_KEY:
         return docs
+    repeated = fixed(docs.groupBy(key).count().where("count > 1").select(key))
     again = docs.join(repeated, key, "left_semi").select(*docs.columns).dropDuplicates([key])
-    return without_rows(docs, repeated, key).unionByName(again)
+    return without_rows(docs, repeated, key).unionByName(again).drop(ROW_KEY)

@@ -39,6 +39,18 @@ def test_dropping_copies_leaves_one_row_of_each_text(documents, odd_rows):
     assert Counter(texts) == Counter({re.sub(r"\s", "", t[1] or "") for t in odd_rows})
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates])
+def test_rows_without_an_id_of_their_own(documents, drop):
+    texts = [" ".join(sentence(random.Random(n), 40)) for n in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (3, texts[3]), (None, texts[4]), (None, texts[5])]
+    docs = documents(rows)
+    kept = drop(docs)
+    assert kept.columns == docs.columns
+    got = kept.collect()
+    assert sorted(r.text for r in got) == sorted(texts)  # each text once
+    assert {r.doc_id for r in got if r.text == texts[3]} == {3}
+
+
 def brute_groups(rows, size, likeness):
     sets = {}
     for key, text, *_ in rows:
@@ -76,7 +88,7 @@ def test_near_duplicates_of_odd_rows(documents, odd_rows):
     assert {r.component_id for r in got if r.doc_id in (1, 2)} == {1}
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 3, 4, 5, 6, 7, 8, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 6, 7, 8, 9]
 
 
 def test_components_of_chains_and_stars(spark):

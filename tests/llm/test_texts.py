@@ -47,6 +47,26 @@ def test_every_labelled_language_is_learned(documents):
     assert len(got) == len(rows) and all(r.lang_pred == r.lang and r.score > 0.5 for r in got)
 
 
+def test_languages_in_any_script(documents):
+    rng = random.Random(8)
+    scripts = {"ru": (0x430, 32), "el": (0x3B1, 24), "ar": (0x627, 26), "zh": (0x4E00, 900), "ko": (0xAC00, 900)}
+    rows = []
+    for n, (lang, (first, size)) in enumerate(scripts.items()):
+        letters = [chr(first + i) for i in range(size)]
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(150)]  # invented words
+        rows += [(100 * n + i, " ".join(rng.choices(words, k=40)), "a", lang) for i in range(30)]
+    docs = documents(rows)
+    model = language_id.fit_languages(docs.where("doc_id % 3 > 0"))
+    got = language_id.identify_languages(docs.where("doc_id % 3 = 0"), model).collect()
+    assert len(got) == 50 and all(r.lang_pred == r.lang and r.score > 0.5 for r in got)
+
+
+def test_a_language_with_one_short_text_is_learned(documents):
+    docs = documents([(1, "quizzaciously jumbled words", "a", "xx"), *[(n, "plain text that comes again", "a", "en") for n in range(2, 60)]])
+    got = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_secrets(documents, odd_rows, tokenizers):
     # Made-up credentials.
     rows = [
@@ -142,6 +162,7 @@ def test_mix_meets_every_target(documents, odd_rows):
         assert t <= 2 * size and taken[source] == pytest.approx(t, abs=12)  # the join loses a short text without an id
     mixed = mixing.mix_documents(docs, [3, 1, 2], 1.5, 2.0)
     assert mixed.columns == docs.columns
+    assert {r.text for r in mixed.select("text").collect()} <= {r[1] for r in rows}  # whole texts only
     words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))).alias("n")).collect()}
     assert words[None] == pytest.approx(target[None][0], abs=6) if None in target else True
     assert words["c"] == pytest.approx(target["c"][0], abs=6)
