@@ -39,12 +39,13 @@ def orders_snapshot(landed_orders: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
-def products_snapshot(landed_prices: DataFrame) -> DataFrame:
-    """Price lines of one load -> ProductID, ProductName (missing tokens as null), Price."""
+def products_snapshot(landed_prices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Price lines of one load -> ProductID, ProductName (missing tokens as null), Price, and ``keep``."""
     return landed_prices.select(
         F.col("ProductID").cast("bigint").alias("ProductID"),
         clean_product_name(F.col("ProductName")).alias("ProductName"),
         parse_price(F.col("Price")).alias("Price"),
+        *keep,
     )
 
 
@@ -102,16 +103,17 @@ def project_lines(orders: DataFrame) -> DataFrame:
     )
 
 
-def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_lines(lines: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left outer equi-join of lines to price rows on ProductID.
 
     Unknown and null ProductIDs keep one row with null name and price; a product listed
     k times gives k rows per line.  The price list is broadcast only after a row-count
-    check; a larger list is joined by shuffle with adaptive skew splitting.
+    check; a larger list is joined by shuffle with adaptive skew splitting.  ``keep`` names
+    further columns of the price rows to add.
     """
     prices = broadcast_if_small(
         products.select(
-            F.col("ProductID").alias("_pid"), "ProductName", F.col("Price").cast("double").alias("Price")
+            F.col("ProductID").alias("_pid"), "ProductName", F.col("Price").cast("double").alias("Price"), *keep
         )
     )
     return lines.join(prices, lines["ProductID"] == prices["_pid"], "left").drop("_pid")

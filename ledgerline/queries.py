@@ -25,9 +25,9 @@ from ledgerline.functions.payload import with_payload
 from ledgerline.functions.prices import parse_price as parse_price_expr
 from ledgerline.functions.prices import price_is_bad
 from ledgerline.functions.stamps import default_instant, stamp_ingestion as stamp_rows
-from ledgerline.operators import audits, checks, lines as line_ops, marts as mart_ops, reports
+from ledgerline.operators import audits, checks, lines as line_ops, marts as mart_ops, order_changes, reports, summaries
 from ledgerline.operators.numbering import assign_order_ids as number_orders
-from ledgerline.plans import build, defaults, ingest
+from ledgerline.plans import build, defaults, ingest, mart_updates
 from ledgerline.plans.loads import load_days, orders_load, prices_load
 from ledgerline.schemas import BRONZE_ORDERS, BRONZE_PRODUCTS, MART_NAMES, ORDER_LINE_COLUMNS
 from ledgerline.settings import prepare_session, scratch_dir
@@ -499,6 +499,91 @@ def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_quality_report(orders, lines, products)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals at every level of time, product category and supplier."""
+    t = _open(spark, folder)
+    d, p = _days(t, None, "default")
+    parsed = build.stage_parsed_orders(_orders(t, d))
+    build.gate_parsed_orders(parsed, d)
+    prices = t.price_rows.where(F.col("load_date") == F.lit(p)) if p else t.price_rows.limit(0)
+    groups = ("CategoryID", "SuppliersID")
+    lines = line_ops.enrich_lines(line_ops.explode_parsed(parsed, line_ops.LINE_KEYS), line_ops.products_snapshot(prices, groups), groups)
+    return reports.sales_cube(line_ops.line_revenue(line_ops.default_product_fields(lines)))
+
+
+def _dated_customers(tables: LandingTables, day: dt.date | None) -> DataFrame:
+    """CustomerID and calendar date of the orders of one load that have both."""
+    rows = _rows_of(tables, day or defaults.default_orders_day(tables))
+    date = date_fns.order_day(date_fns.parse_order_date(F.col("OrderDate"))).alias("date")
+    return rows.select("CustomerID", date).where("CustomerID is not null and date is not null")
+
+
+def customer_order_bursts(spark: SparkSession, folder: str, day: dt.date | None = None, gap_days: int = 3) -> DataFrame:
+    """Each customer's orders that follow each other within days, to find those to ship together."""
+    return reports.customer_order_bursts(_dated_customers(_open(spark, folder), day), gap_days)
+
+
+def order_value_quantiles(spark: SparkSession, folder: str, periods: DataFrame | None = None) -> DataFrame:
+    """Median and 95% order value per period (default: months and years), from stored daily summaries."""
+    path = f"{scratch_dir(spark, 'order-values')}/daily"
+    summaries.daily_order_values(sales_per_order(spark, folder)).write.parquet(path)
+    daily = spark.read.parquet(path)
+    return summaries.order_value_quantiles(daily, periods or summaries.months_of(daily).union(summaries.years_of(daily)))
+
+
+def active_customers_any_period(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Customers gained and lost between two periods (default: neighbouring months), from stored daily summaries."""
+    path = f"{scratch_dir(spark, 'active-customers')}/daily"
+    summaries.daily_customers(_dated_customers(_open(spark, folder), None)).write.parquet(path)
+    daily = spark.read.parquet(path)
+    if pairs is None:
+        before = F.date_add("first_date", -1)
+        pairs = summaries.months_of(daily).select(
+            F.trunc(before, "month").alias("a_first"), before.alias("a_last"), F.col("first_date").alias("b_first"), F.col("last_date").alias("b_last")
+        )
+    return summaries.active_customers(daily, pairs)
+
+
+# ---------------------------------------------------------------------------------------
+# Changes from load to load
+
+
+def edited_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that vanished between the two newest loads and the new ones that they became."""
+    t = _open(spark, folder)
+    days = defaults.latest_order_days(t, 2)
+    if len(days) < 2:
+        raise MissingLayerError("two orders loads are needed to compare")
+    return order_changes.edited_orders(t.order_rows, *days)
+
+
+def price_at_first_sight(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Order lines of one load at the prices that were current when each order first appeared."""
+    t = _open(spark, folder)
+    d = day or defaults.default_orders_day(t)
+    orders = number_orders(_rows_of(t, d)).select("OrderID", *audits.CONTENT_COLUMNS)
+    parsed = build.stage_parsed_orders(order_changes.with_first_day(orders, t.order_rows, d), keep=["OrderID", "first_seen"])
+    build.gate_parsed_orders(parsed, d, check_dates=False)
+    price_days = [r["load_date"] for r in checks.check_price_values(t.price_rows).where("ok").select("load_date").collect()]
+    products = line_ops.products_snapshot_with_day(t.price_rows.where(F.col("load_date").isin(price_days)))
+    return order_changes.price_at_first_sight(parsed, products, price_days)
+
+
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The marts of the newest orders load, updated load by load from what changed."""
+    t = _open(spark, folder)
+    store = scratch_dir(spark, "incremental-marts")
+    priced = defaults.valid_price_days(t)
+    before = None
+    for day in [r[0] for r in t.order_rows.select("load_date").distinct().orderBy("load_date").collect()]:
+        price_day = max((p for p in priced if p <= day), default=None)
+        mart_updates.update_marts(t.order_rows, _products(t, price_day), store, before, day)
+        before = day
+    if before is None:
+        raise LoadCheckError("no orders load has landed")
+    return mart_updates.stored_marts(spark, store, before)
+
+
 # ---------------------------------------------------------------------------------------
 # Stored layers
 
