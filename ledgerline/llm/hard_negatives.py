@@ -7,8 +7,8 @@ themselves.  Scores are inner products of vectors scaled to whole numbers.
 
 Rows stream through the tasks, and each task joins them to an inverted index of the anchors:
 
-- dimensions are posted in bands, the weakest first, and the index omits an anchor's leading bands as long as
-  their norm and the greatest norm of a row can't reach the anchor's threshold;
+- dimensions are posted in bands, the weakest first, and the index omits an anchor's leading
+  bands as long as their norm and the greatest norm of a row can't reach the anchor's threshold;
 - partial scores are summed band by band over the anchors posted there;
 - pairs that can't reach the threshold with the norms of what was omitted are dropped, and
   the others are completed;

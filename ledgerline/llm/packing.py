@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.tables import fixed
-from ledgerline.llm.token_ids import WordTokenizer
+from ledgerline.llm.token_ids import word_tokenizer
 from ledgerline.llm.words import bound_arrow_batches, text_blocks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that are packed together.
 BLOCK_PIECES = 8192
-TOKENIZED_BYTES = 2 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, *, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
@@ -49,9 +48,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch, text, TOKENIZED_BYTES):
+            for rows, data, offsets in text_blocks(batch, text):
                 ids, first = words.encode(data, offsets)
                 row, piece, start, parts = [], [], [], []
                 for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

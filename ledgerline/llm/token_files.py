@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.tables import fixed
-from ledgerline.llm.token_ids import WordTokenizer
+from ledgerline.llm.token_ids import word_tokenizer
 from ledgerline.llm.words import bound_arrow_batches, text_blocks
 
 #: The dictionary's size, the documents it is trained on, and their greatest length in characters.
@@ -45,7 +45,6 @@ SAMPLED_CHARS = 8000
 #: Bytes after which a task begins a new file, and bytes of ids that are handed to Spark at once.
 FILE_BYTES = 128 << 20
 READ_BYTES = 8 << 20
-TOKENIZED_BYTES = 2 << 20
 LEVEL = 3
 
 TRAILER = struct.Struct("<QI32s8s")
@@ -59,10 +58,10 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, text: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Rows and the ids of each."""
-    words = WordTokenizer(tokenizer)
+    words = word_tokenizer(tokenizer)
     width = np.dtype("<u2" if words.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     for batch in batches:
-        for rows, data, offsets in text_blocks(batch, text, TOKENIZED_BYTES):
+        for rows, data, offsets in text_blocks(batch, text):
             ids, first = words.encode(data, offsets)
             yield rows, [np.append(ids[a:b], end_id).astype(width) for a, b in zip(first[:-1], first[1:])]
 

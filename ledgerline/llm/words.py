@@ -10,6 +10,7 @@ sums modulo 2**64 and divided by the base's power at the word's start.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ BASE = 0x9E3779B97F4A7C15
 #: Bytes of text that are hashed at once; a longer text makes a block of its own.
 BLOCK_BYTES = 1 << 19
 #: Bytes that Spark hands to a Python task at once.
-ARROW_BATCH_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _IS_WORD = np.ones(256, dtype=bool)
@@ -49,6 +50,14 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(ARROW_BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; idle Python workers stand beside Spark's own heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     h = h ^ (h >> np.uint64(31))
@@ -95,6 +104,7 @@ def text_blocks(batch: pa.RecordBatch, column: str, block_bytes: int = BLOCK_BYT
         own = offsets[at : to + 1]
         yield batch.slice(at, to - at), data[own[0] : own[-1]], own - own[0]
         at = to
+    release_memory()
 
 
 def word_table(data: np.ndarray, offsets: np.ndarray, *, fold_case: bool = True, cut: np.ndarray | None = None) -> WordTable:
