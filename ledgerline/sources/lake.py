@@ -88,8 +88,10 @@ def write_marts(marts: dict[str, DataFrame], lake: Lake) -> dict[str, tuple[int,
 
 
 def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
-    """A stored mart, or None when it does not exist."""
+    """A stored mart, or None when it does not exist; one that can't be read is an error."""
     try:
         return spark.read.parquet(lake.mart(name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
