@@ -7,15 +7,21 @@ or below the threshold are settled; only those near it are counted exactly.
 
 Defined results: lines are compared without white space at their ends; blank lines always
 stay, and any other line goes by its number of sites alone, however short it is; documents
-without a site make one site together; a null text stays null.
+without a site make one site together; a null text stays null; ids play no part.
 """
 
 from __future__ import annotations
 
+from itertools import compress
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.tables import fixed
+from ledgerline.llm.words import bound_arrow_batches
 from ledgerline.operators.sizing import broadcast_if_small
 
 #: Sites on which a line must stand to be removed.
@@ -41,20 +47,35 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return likely.where(sure).select("line").union(exact.select("line"))
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, key: str = "doc_id", text: str = "text", site: str = "source", removed: str = "removed_lines") -> DataFrame:
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
+def _without_lines(texts: pa.Array, lines: pa.Array, shared: pa.Array) -> pa.Array:
+    """``texts`` without the lines whose hash is in ``shared``, and how many those are; ``lines`` holds the hash of each line."""
+    out: list[dict | None] = []
+    for text, own, gone in zip(texts, lines, shared):
+        if not text.is_valid:
+            out.append(None)
+            continue
+        hashes = own.values
+        goes = np.isin(hashes.fill_null(0).to_numpy(), gone.values.to_numpy()) & hashes.is_valid().to_numpy(zero_copy_only=False)
+        kept = "\n".join(compress(text.as_py().split("\n"), ~goes))
+        out.append({"text": kept, "removed": int(goes.sum())})
+    return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
+
+
+def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, text: str = "text", site: str = "source", removed: str = "removed_lines") -> DataFrame:
     """``docs`` without the lines that stand on at least ``min_sites`` sites, and the number of lines ``removed``."""
+    bound_arrow_batches(docs.sparkSession)
     docs = docs.drop(removed)
-    split = F.split(F.col(text), "\n")
-    hashes = F.array_distinct(F.array_compact(F.transform(split, _line_hash)))
-    lines = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(site)).alias("site"), F.explode(hashes).alias("line"))
-    lines = fixed(lines)
+    # What goes depends on the text alone, so texts are known by their hashes and rows need no id.
+    own_text = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    hashes = F.transform(F.split(F.col(text), "\n"), _line_hash)
+    lines = fixed(docs.select(own_text.alias("id"), F.xxhash64(F.col(site)).alias("site"), F.explode(F.array_distinct(F.array_compact(hashes))).alias("line")))
     shared = fixed(shared_lines(lines.select("line", "site"), min_sites))
-    of_document = fixed(lines.join(broadcast_if_small(shared), "line").groupBy("id").agg(F.collect_set("line").alias("__shared")))
-    found = docs.join(broadcast_if_small(of_document.withColumnRenamed("id", "__id")), F.col(key) == F.col("__id"), "left")
-    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("__shared", _line_hash(line)), F.lit(False)))
-    has_shared = F.col("__shared").isNotNull() & F.col(text).isNotNull()
-    found = found.withColumn("__kept", F.when(has_shared, kept))
+    of_text = fixed(lines.join(broadcast_if_small(shared), "line").groupBy("id").agg(F.collect_set("line").alias("__shared")))
+    found = docs.join(broadcast_if_small(of_text.withColumnRenamed("id", "__id")), own_text == F.col("__id"), "left")
+    has_shared = F.col("__shared").isNotNull()
+    found = found.withColumn("__kept", _without_lines(F.when(has_shared, F.col(text)), F.when(has_shared, hashes), F.col("__shared")))
     return found.select(
-        *[F.when(has_shared, F.array_join("__kept", "\n")).otherwise(F.col(text)).alias(c) if c == text else F.col(c) for c in docs.columns],
-        F.when(has_shared, F.size(split) - F.size("__kept")).otherwise(0).alias(removed),
+        *[F.when(has_shared, F.col("__kept.text")).otherwise(F.col(text)).alias(c) if c == text else F.col(c) for c in docs.columns],
+        F.coalesce(F.col("__kept.removed"), F.lit(0)).alias(removed),
     )

@@ -110,14 +110,30 @@ def brute_passages(rows, n):
                     spans[-1][1] = i + n
                 else:
                     spans.append([i, i + n])
-        out += [(key, a, b) for a, b in spans]
+        out += [(key or -1, a, b) for a, b in spans]
     return sorted(out)
 
 
-def test_repeated_passages_equal_brute_force(documents, odd_rows):
+def brute_rest(rows, n):
+    """Texts whose windows of ``n`` words that stand earlier too are gone, in order of id; rows without one come last."""
+    seen, out = set(), []
+    for _, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
+        words = WORD.findall(text or "")
+        gone = set()
+        for i in range(len(words) - n + 1):
+            window = tuple(w.lower() for w in words[i : i + n])
+            if window in seen:
+                gone.update(range(i, i + n))
+            seen.add(window)
+        out.append([w for i, w in enumerate(words) if i not in gone])
+    return sorted(out)
+
+
+@pytest.fixture(scope="module")
+def texts_with_passages():
     rng = random.Random(5)
     passages = [sentence(rng, n) for n in (49, 50, 51, 70, 120)]
-    rows = [r for r in odd_rows if r[0] not in (None, 2)]
+    rows = []
     for i in range(100, 160):
         parts = [sentence(rng, rng.randrange(80))]
         for p in rng.sample(passages, 2):
@@ -125,8 +141,28 @@ def test_repeated_passages_equal_brute_force(documents, odd_rows):
             parts += [p[cut:], sentence(rng, rng.randrange(40))]
         rows.append((i, " ".join(w for p in parts for w in p)))
     rows.append((200, " ".join(sentence(rng, 30) * 6)))  # repeats itself
+    return rows
+
+
+def test_repeated_passages_equal_brute_force(documents, odd_rows, texts_with_passages):
+    rows = [*odd_rows, *texts_with_passages]
+    alone = [sentence(random.Random(9), 90), sentence(random.Random(10), 60)]
+    # The same passage in rows that have no id, or one id, and nowhere else.
+    rows += [(None, " ".join(alone[0])), (None, "other words " + " ".join(alone[0])), (300, " ".join(alone[1])), (300, "then " + " ".join(alone[1])), (300, " ".join(alone[1]))]
     got = repeated_passages.repeated_passages(documents(rows)).collect()
-    assert sorted((r.doc_id, r.start_word, r.end_word) for r in got) == brute_passages(rows, 50)
+    assert sorted((r.doc_id or -1, r.start_word, r.end_word) for r in got) == brute_passages(rows, 50)
+    assert all(r.kept == (not r.removed) and all(r.start_word <= a < b <= r.end_word for a, b in r.removed) for r in got)
+    assert Counter(r.kept for r in got if r.doc_id is None) == {True: 1, False: 1}
+
+
+def test_one_copy_of_each_passage_stays(documents, odd_rows, texts_with_passages):
+    rows = [*odd_rows, *texts_with_passages]
+    docs = documents(rows)
+    rest = repeated_passages.remove_repeated_passages(docs)
+    assert rest.columns == docs.columns
+    got = rest.collect()
+    assert sorted(WORD.findall(r.text or "") for r in got) == brute_rest(rows, 50)
+    assert {r.text for r in got if r.doc_id in (3, 5)} == {None, " \t\n"}
 
 
 def test_shared_lines_go_and_others_stay(documents):
@@ -140,7 +176,26 @@ def test_shared_lines_go_and_others_stay(documents):
     assert {r.removed_lines for r in line_dedup.remove_shared_lines(docs, 13).collect()} == {0}
 
 
+def test_shared_lines_equal_brute_force_whatever_the_ids(documents):
+    rng = random.Random(7)
+    rows = [(rng.choice((None, 1, i)), "\n".join(rng.choices(["", " ", "Home", "a", *map(str, range(60))], k=rng.randrange(1, 9))), rng.choice([None, *"abcdefgh"])) for i in range(300)]
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    want = [[line for line in text.split("\n") if not line.strip() or len(sites[line.strip()]) < 8] for _, text, _ in rows]
+    got = line_dedup.remove_shared_lines(documents(rows), 8).collect()
+    assert sorted(r.text for r in got) == sorted("\n".join(lines) for lines in want)
+    assert sum(r.removed_lines for r in got) == sum(len(r[1].split("\n")) for r in rows) - sum(map(len, want))
+
+
+def test_texts_of_very_many_shared_lines(documents):
+    text = "\n".join(f"line {n}" for n in range(100_000))
+    got = line_dedup.remove_shared_lines(documents([(None, f"{text}\nof site {n}", f"site{n}") for n in range(10)])).collect()
+    assert sorted((r.text, r.removed_lines) for r in got) == [(f"of site {n}", 100_000) for n in range(10)]
+
+
 def test_empty_tables(documents):
     docs = documents([(1, "x")]).limit(0)
-    for rows in (exact_dedup.exact_duplicates(docs), near_dedup.near_duplicates(docs), repeated_passages.repeated_passages(docs), line_dedup.remove_shared_lines(docs)):
+    for rows in (exact_dedup.exact_duplicates(docs), near_dedup.near_duplicates(docs), repeated_passages.repeated_passages(docs), line_dedup.remove_shared_lines(docs), repeated_passages.remove_repeated_passages(docs)):
         assert rows.count() == 0
