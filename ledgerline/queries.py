@@ -464,10 +464,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, folder: str, month: dt.date | None = None) -> DataFrame:
     """Quantity of each product expected in ``month`` (default: the last complete month)."""
     _, lines = _exploded(_open(spark, folder), None)
-    if month is None:
-        newest = lines.agg(F.max("OrderDate")).first()[0]
-        month = ((newest or dt.datetime(1970, 2, 1)).replace(day=1) - dt.timedelta(days=1)).date()
-    return reports.product_demand_forecast(lines, month)
+    return reports.product_demand_forecast(lines, month or reports.last_complete_month(lines))
 
 
 def restated_sales_by_month(spark: SparkSession, folder: str, day: dt.date | None = None,
