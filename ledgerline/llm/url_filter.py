@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 18
-REGULARIZATION = 0.01
+REGULARIZATION = 0.0003
 #: An address with at least this probability of being unwanted is blocked.
 BLOCK_FROM = 0.5
 
@@ -55,7 +55,7 @@ def fit_url_model(labelled: DataFrame, *, url: str = "url", blocked: str = "bloc
     rows = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("double").alias("__label")).where("__label is not null")
     stages = [
         HashingTF(inputCol="__grams", outputCol="__features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="__features", labelCol="__label", probabilityCol="__probability", rawPredictionCol="__raw", predictionCol="__prediction", regParam=REGULARIZATION),
+        LogisticRegression(featuresCol="__features", labelCol="__label", probabilityCol="__probability", rawPredictionCol="__raw", predictionCol="__prediction", regParam=REGULARIZATION, standardization=False),
     ]
     return Pipeline(stages=stages).fit(_with_grams(rows, *url_parts(F.col("url"))).coalesce(1))
 
