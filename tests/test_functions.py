@@ -122,3 +122,13 @@ def test_long_item_lists(spark, n):
     got = {r.i: r for r in with_payload(df).select("i", "payload.status", "payload.n_items").collect()}
     assert (got[1].status, got[1].n_items) == ("items", n)
     assert got[2].status == got[3].status == "none"
+
+
+def test_counting_items_extracts_none(spark):
+    """Item counts alone must not cost the extraction of every product and quantity."""
+    # Lists made up for the test.
+    texts = ["[]", "[{'ProductID': 1, 'Quantity': 2}]", '[{"ProductID":1,"Quantity":2}, {"ProductID":3,"Quantity":4}]', '[{"ProductID": 5}]']
+    parsed = with_payload(spark.createDataFrame([(t,) for t in texts], "products string")).select("products", "payload.n_items")
+    assert {r["products"]: r["n_items"] for r in parsed.collect()} == dict(zip(texts, [0, 1, 2, 1]))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and "translate(" not in plan
