@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from ledgerline.errors import LoadCheckError, MissingLayerError, PayloadGateErro
 from ledgerline.plans import build, ingest
 from ledgerline.plans.daily import run_daily
 from ledgerline.plans.loads import landed_csv_loads
+from ledgerline.schemas import ORDER_FEED_COLUMNS
 from ledgerline.sources import landing_csv, publish, snapshots
 from ledgerline.sources.lake import Lake
 
@@ -108,6 +110,23 @@ def test_csv_reader_binds_columns_and_numbers_lines(spark):
     assert by_id[4].ProductName is None
 
 
+def test_lines_of_one_large_file_are_shared_by_tasks(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="ledgerline-test-")
+    header = "CustomerID,EmployeeID,OrderDate,ShipperID,products"
+    os.mkdir(os.path.join(root, "late"))
+    # Made-up orders; both files have the same name, and a cell with a line break in it.
+    for name, first in (("day.csv", 0), ("late/day.csv", 50_000)):
+        with open(os.path.join(root, name), "w") as f:
+            f.write(header + "\n" + "".join(f'{first + i},1,2024-01-01,2,"[\n{{""ProductID"": {i}}}]"\n' for i in range(20_000)))
+    monkeypatch.setattr(landing_csv, "STAGE_BLOCK_BYTES", 64 * 1024)
+    stage = os.path.join(root, "stage")
+    read = landing_csv.read_landed_csv(spark, root, [("day.csv", header), ("late/day.csv", header)], ORDER_FEED_COLUMNS, stage)
+    got = {(r["file_name"], r["row_no"]): r["CustomerID"] for r in read.select("file_name", "row_no", "CustomerID").collect()}
+    assert got == {(name, i + 1): first + i for name, first in (("day.csv", 0), ("late/day.csv", 50_000)) for i in range(20_000)}
+    parts = [os.path.join(stage, name) for name in os.listdir(stage) if name.endswith(".parquet")]
+    assert min(pq.ParquetFile(part).metadata.num_row_groups for part in parts) > 3
+
+
 def test_full_refresh_golden(spark):
     root, manifest = _landing(spark)
     orders, prices = _loads(spark, root, manifest)
