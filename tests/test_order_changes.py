@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from ledgerline import queries
-from ledgerline.operators import order_changes, reports, summaries
+from ledgerline.operators import order_changes, reports, sizing, summaries
 
 DAYS = [dt.date(2025, 1, d) for d in (7, 8, 9)]
 ORDERS = "file_name string, row_no long, load_date date, CustomerID long, EmployeeID long, OrderDate string, ShipperID long, products string, OrderID long"
@@ -191,3 +191,17 @@ def test_updated_marts_equal_those_of_the_newest_load(spark):
         want = getattr(queries, name)(spark, folder)
         got = updated.where(F.col("mart") == name).select(*want.columns)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("job", [
+    queries.sales_cube,
+], ids=lambda job: job.__name__)
+def test_more_orders_take_more_tasks_instead_of_larger_ones(spark, landing, monkeypatch, job):
+    orders = [(n, 1, f"2024-{n % 12 + 1:02}-05", 1, items((n % 7, n + 1))) for n in range(400)]
+    folder = landing({DAYS[0]: orders, DAYS[1]: orders[1:]}, {DAYS[0]: [(p, "tea", 1, 1, "box", "2.5") for p in range(7)]})
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    spark.sparkContext.setJobGroup(job.__name__, "")
+    job(spark, folder).collect()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(job.__name__) for s in tracker.getJobInfo(j).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 39
