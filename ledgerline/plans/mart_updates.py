@@ -24,7 +24,7 @@ from ledgerline.functions.prices import default_name, default_price
 from ledgerline.operators.audits import CONTENT_COLUMNS, snapshot_order_changes
 from ledgerline.operators.lines import explode_parsed, parse_order_items
 from ledgerline.operators.marts import REVENUE_SUM_TYPE
-from ledgerline.operators.sizing import broadcast_if_small
+from ledgerline.operators.sizing import broadcast_if_small, in_even_parts
 
 SUMS = ["lines", "quantity", "revenue"]
 #: Each mart's key columns, as SQL over the changed lines' sums.
@@ -40,7 +40,8 @@ PRICE_LIST = "ProductID bigint, ProductName string, listed bigint, price decimal
 def order_changes(order_rows: DataFrame, before: dt.date | None, day: dt.date) -> DataFrame:
     """Order contents of ``day`` that are more or fewer than at ``before``, and by how many (``more``)."""
     if before is None:
-        return order_rows.where(F.col("load_date") == F.lit(day)).groupBy(*CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("more"))
+        rows = in_even_parts(order_rows.where(F.col("load_date") == F.lit(day)), *CONTENT_COLUMNS)
+        return rows.groupBy(*CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("more"))
     return snapshot_order_changes(order_rows, before, day).withColumn("more", F.col("count_b") - F.col("count_a"))
 
 
@@ -93,7 +94,7 @@ def update_marts(order_rows: DataFrame, products: DataFrame | None, store: str,
         concerned = old_sold.join(broadcast_if_small(repriced), "ProductID", "left_semi")
         changes = changes.union(priced(concerned, new_prices)).union(priced(concerned, old_prices, -1))
         sold = sold.unionByName(old_sold)
-    write(_summed(sold, ["date", "ProductID"], SUMS[:2]), "sold")
+    write(_summed(in_even_parts(sold, "date", "ProductID"), ["date", "ProductID"], SUMS[:2]), "sold")
     write(changes.groupBy("date", "ProductID", "ProductName").agg(*[F.sum(c).cast(changes.schema[c].dataType).alias(c) for c in SUMS]), "changes")
     for name, keys in MART_KEYS.items():
         rows = read("changes").select(*[F.expr(column).alias(key) for key, column in keys.items()], *SUMS)
