@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.prices import default_price
 from ledgerline.operators.audits import CONTENT_COLUMNS, snapshot_order_changes
 from ledgerline.operators.lines import enrich_lines_by_day, explode_parsed, line_revenue, parse_order_items
+from ledgerline.operators.sizing import in_even_parts
 from ledgerline.settings import shared_dir
 
 #: What an edited order keeps; only its items change.
@@ -76,7 +77,8 @@ def edited_orders(order_rows: DataFrame, old_day: dt.date, new_day: dt.date) ->
 
 def with_first_day(orders: DataFrame, order_rows: DataFrame, day: dt.date) -> DataFrame:
     """``orders`` with ``first_seen``: the first load, up to ``day``, that has an order of the same content."""
-    seen = order_rows.where(F.col("load_date") <= F.lit(day)).groupBy(*CONTENT_COLUMNS).agg(F.min("load_date").alias("first_seen"))
+    landed = in_even_parts(order_rows.where(F.col("load_date") <= F.lit(day)), *CONTENT_COLUMNS)
+    seen = landed.groupBy(*CONTENT_COLUMNS).agg(F.min("load_date").alias("first_seen"))
     seen = seen.select(*[F.col(c).alias(f"seen_{c}") for c in CONTENT_COLUMNS], "first_seen")
     same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in CONTENT_COLUMNS]
     return orders.join(seen, same).drop(*[f"seen_{c}" for c in CONTENT_COLUMNS])

@@ -195,7 +195,7 @@ def test_updated_marts_equal_those_of_the_newest_load(spark):
 
 @pytest.mark.parametrize("job", [
     queries.sales_cube, queries.sales_quality_report, queries.snapshot_order_changes, queries.edited_orders,
-    queries.incremental_marts,
+    queries.incremental_marts, queries.price_at_first_sight,
 ], ids=lambda job: job.__name__)
 def test_more_orders_take_more_tasks_instead_of_larger_ones(spark, landing, monkeypatch, job):
     orders = [(n, 1, f"2024-{n % 12 + 1:02}-05", 1, items((n % 7, n + 1))) for n in range(400)]
