@@ -132,3 +132,10 @@ def test_counting_items_extracts_none(spark):
     assert {r["products"]: r["n_items"] for r in parsed.collect()} == dict(zip(texts, [0, 1, 2, 1]))
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract_all" not in plan and "translate(" not in plan
+
+
+def test_items_of_plain_lists_are_read_by_compiled_code(spark):
+    rows = spark.createDataFrame([('[{"ProductID": -0, "Quantity": 999999999999999999}]',)], "products string")
+    items = with_payload(rows).select("payload.items")
+    assert [tuple(item) for item in items.first()["items"]] == [(0, 999999999999999999)]
+    assert "zip_with" not in items._jdf.queryExecution().optimizedPlan().toString()
